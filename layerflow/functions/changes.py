@@ -60,18 +60,17 @@ def parse_day_first(text: Column, pattern: str = DAY_FIRST) -> Column:
     return F.try_to_timestamp(text, F.lit(pattern)).cast("timestamp_ntz")
 
 
-def change_struct(line: Column, pattern: str = DAY_FIRST) -> Column:
-    """Parse a change line into a struct of its key, operation, date and person fields.
+def change_struct(v: Column, pattern: str = DAY_FIRST) -> Column:
+    """Read a parsed change (a variant) into a struct of key, operation, date and person fields.
 
     ``valid`` is true for a JSON object with a string ``id``, a string
     ``operation`` that is INSERT, UPDATE or DELETE after trim and upper-case,
-    and a string ``operation_date`` valid under ``pattern``.
+    and a string ``operation_date`` valid under ``pattern``. Parse the line
+    once into a column first (:func:`parse_json`) and pass that column, so
+    the JSON text is not parsed again for every field.
     """
-    v = parse_json(line)
-    op_text = string_field(v, "operation")
-    op = F.upper(F.trim(op_text))
-    date_text = string_field(v, "operation_date")
-    ts = parse_day_first(date_text, pattern)
+    op = F.upper(F.trim(string_field(v, "operation")))
+    ts = parse_day_first(string_field(v, "operation_date"), pattern)
     cid = string_field(v, "id")
     valid = F.coalesce(is_object(v) & cid.isNotNull() & op.isin(*OPERATIONS) & ts.isNotNull(), F.lit(False))
     return F.struct(
