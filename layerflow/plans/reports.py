@@ -269,3 +269,45 @@ def _per_flow_types(rec: DataFrame, cols) -> DataFrame:
         .otherwise("string")
     )
     return agg.select("data_flow_id", "column_name", t.alias("data_type"))
+
+
+def intg_apply_changes_purchases(spark: SparkSession, d: str, base_path: str | None = None,
+                                 database: str = "intg_cdc", table: str = "purchases_current") -> DataFrame:
+    """Current purchases written as a new table version and republished; read back by name."""
+    from layerflow.session import work_dir
+    from layerflow.sinks.tables import publish_version, read_table
+
+    base = base_path or work_dir(spark, "purchases_current")
+    publish_version(spark, current_purchases(spark, d), base, database, table, 1)
+    return read_table(spark, database, table)
+
+
+def apply_changes_in_batches(spark: SparkSession, d: str, base_path: str | None = None,
+                             database: str = "cdc_state", table: str = "person_current",
+                             order: list | None = None) -> DataFrame:
+    """Apply the change feed one file at a time, carrying the state from batch to batch.
+
+    Files are applied in order of (modified_at, file_id) unless ``order``
+    (a list of file ids) is given. Each new state is written as a new version
+    folder and republished; the live keys of the final state are returned.
+    """
+    from layerflow.session import work_dir
+    from layerflow.sinks.tables import publish_version, read_table
+
+    base = base_path or work_dir(spark, "change_state")
+    lines = S.change_lines(spark, d)
+    files = order
+    if files is None:
+        files = [r["file_id"] for r in S.landed_files(spark, d).join(
+            S.read(spark, d, "change_lines").select("file_id").distinct(), "file_id").orderBy(
+            "modified_at", "file_id").select("file_id").collect()]
+    state = None
+    for i, fid in enumerate(files, start=1):
+        batch = CH.as_state_rows(CH.parse_changes(lines.where(F.col("file_id") == F.lit(fid)), dedupe=True))
+        new_state = CH.merge_state(state, batch)
+        publish_version(spark, new_state, base + "/state", database, table + "_state", i)
+        state = read_table(spark, database, table + "_state")
+    if state is None:
+        return CH.published_state(CH.as_state_rows(CH.parse_changes(lines.limit(0))))
+    publish_version(spark, CH.published_state(state), base + "/current", database, table, len(files))
+    return read_table(spark, database, table)

@@ -116,3 +116,16 @@ def schema_ddl_of(df: DataFrame, partition_by: Sequence[str] = ()) -> str:
 def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     """Scan a published table by name."""
     return spark.table(table_ident(database, table))
+
+
+def publish_version(spark: SparkSession, df: DataFrame, base_path: str, database: str, table: str,
+                    version: int) -> str:
+    """Write ``df`` as a new version folder below ``base_path`` and point the table at it.
+
+    Readers of the old version are never disturbed by a half-written new one:
+    the catalog switches only after the write has committed.
+    """
+    path = f"{base_path.rstrip('/')}/v{version:06d}"
+    write_dataset(df, path)
+    publish(spark, database, table, path)
+    return path

@@ -189,11 +189,21 @@ def read_csv_files(spark: SparkSession, path: str, options: Mapping[str, str] |
     surplus fields are dropped. Columns are the union of all headers in order
     of first appearance.
     """
-    lines = read_lines(spark, path, options)
+    return csv_records_from_lines(read_lines(spark, path, options), options, keep_file=keep_file)
+
+
+def csv_records_from_lines(lines: DataFrame, options: Mapping[str, str] | None = None, keep_file: bool = False,
+                           columns: Sequence[str] | None = None) -> DataFrame:
+    """CSV records from lines in :func:`read_lines` layout, matched by each file's header.
+
+    With ``columns`` the output has exactly those columns (a supplied schema);
+    otherwise the union of all headers in order of first appearance.
+    """
     headers = file_headers(lines, options)
-    columns = header_columns(
-        headers.select("header", F.struct("file_modified", "file_path").alias("order")), "order"
-    )
+    if columns is None:
+        columns = header_columns(
+            headers.select("header", F.struct("file_modified", "file_path").alias("order")), "order"
+        )
     body = lines.join(headers.select("file_path", "header_pos", "header"), "file_path", "left").where(
         ~((F.col("block_start") == 0) & (F.col("pos") == F.col("header_pos"))) & ~is_blank(F.col("line"))
     )
@@ -300,3 +310,22 @@ def read_source(spark: SparkSession, fmt: str, path: str, options: Mapping[str,
     if kind == "parquet":
         return read_parquet_files(spark, path, opts)
     raise ValueError(f"unsupported source format {fmt!r}")
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add the exact 1-based ``line_no`` of every line within its file.
+
+    Lines of a split are counted per (file, split); a running sum over a
+    file's splits (a small table, one row per split) gives each split's first
+    line number, so no task ever holds a whole file.
+    """
+    from pyspark.sql.window import Window
+
+    splits = lines.groupBy("file_path", "block_start").agg(
+        F.count(F.lit(1)).alias("n"), F.min("pos").alias("first_pos")
+    )
+    w = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("before", F.coalesce(F.sum("n").over(w), F.lit(0)))
+    return lines.join(splits.select("file_path", "block_start", "first_pos", "before"), ["file_path", "block_start"]).withColumn(
+        "line_no", (F.col("before") + F.col("pos") - F.col("first_pos") + 1).cast("int")
+    ).drop("first_pos", "before")
