@@ -301,8 +301,9 @@ def dependency_levels(specs: DataFrame, max_rounds: int | None = None) -> DataFr
     depth of the flow graph. ``upstream`` lists direct dependencies as sorted
     ``layer:data_flow_id`` strings.
     """
+    specs = specs.select("layer", "data_flow_id", "source_path", "target_path").checkpoint()
     nodes = specs.select("layer", "data_flow_id").distinct()
-    edges = dependency_edges(specs).cache()
+    edges = dependency_edges(specs).checkpoint()
     upstream = edges.groupBy("layer", "data_flow_id").agg(
         F.array_sort(F.collect_set(F.concat_ws(":", "up_layer", "up_id"))).alias("upstream"),
         F.count(F.lit(1)).alias("n_up"),
@@ -315,7 +316,7 @@ def dependency_levels(specs: DataFrame, max_rounds: int | None = None) -> DataFr
     )
     levels = base.where("n_up = 0").select("layer", "data_flow_id", F.lit(0).alias("level"))
     levels = levels.checkpoint()
-    limit = max_rounds if max_rounds is not None else nodes.count()
+    limit = max_rounds if max_rounds is not None else specs.count()
     for _ in range(int(limit)):
         known = levels.select(
             F.col("layer").alias("up_layer"), F.col("data_flow_id").alias("up_id"), "level"
