@@ -94,8 +94,7 @@ def run_flow(spark: SparkSession, spec: Row, features: Features = Features()) ->
         df = cdc.apply_config(df, json.loads(spec["cdc_apply_changes"]))
     parts = list(spec["partition_columns"] or []) if features.partitions else []
     rows = write_dataset(df, tgt, partition_by=parts, options=dict(spec["writer_options"] or {}))
-    publish(spark, spec["target_database"], spec["target_table"], tgt, parts,
-            schema_ddl_of(df, parts) if parts else None)
+    publish(spark, spec["target_database"], spec["target_table"], tgt, parts, schema_ddl_of(df, parts))
     return FlowResult(row_count=rows, status="loaded", quarantined=quarantined, **base)
 
 

@@ -75,7 +75,31 @@ def list_data_files(spark: SparkSession, path: str, options: Mapping[str, str] |
 
 
 def has_data_files(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> bool:
-    return not list_data_files(spark, path, options).isEmpty()
+    """True when ``path`` holds at least one data file (glob filter applied, markers skipped).
+
+    Uses the Hadoop FileSystem listing on the driver, as Spark's own file
+    index does, and stops at the first match; no Spark job is started.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return False
+    glob = (options or {}).get("pathGlobFilter")
+    accept = jvm.org.apache.hadoop.fs.GlobFilter(glob) if glob else None
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        p = files.next().getPath()
+        if _hidden_below(p.toUri().getPath(), hpath.toUri().getPath()):
+            continue
+        if accept is None or accept.accept(p):
+            return True
+    return False
+
+
+def _hidden_below(file_path: str, root: str) -> bool:
+    rel = file_path[len(root.rstrip("/")):].lstrip("/")
+    return any(part.startswith(("_", ".")) for part in rel.split("/"))
 
 
 def read_lines(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:

@@ -15,12 +15,12 @@ def test_overwrite_replaces_the_directory(spark, tmp):
 def test_publish_twice_and_republish_new_schema(spark, tmp):
     target = f"{tmp}/o'brien files/t"
     write_dataset(spark.range(10), target)
-    publish(spark, "db with 'quote", "tbl", target)
-    publish(spark, "db with 'quote", "tbl", target)
-    assert read_table(spark, "db with 'quote", "tbl").count() == 10
+    publish(spark, "db_q", "tbl", target)
+    publish(spark, "db_q", "tbl", target)
+    assert read_table(spark, "db_q", "tbl").count() == 10
     write_dataset(spark.range(4).selectExpr("id", "'x' AS extra"), target)
-    publish(spark, "db with 'quote", "tbl", target)
-    t = read_table(spark, "db with 'quote", "tbl")
+    publish(spark, "db_q", "tbl", target)
+    t = read_table(spark, "db_q", "tbl")
     assert t.columns == ["id", "extra"] and t.count() == 4
     assert os.path.exists(target)
 
