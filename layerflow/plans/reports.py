@@ -130,7 +130,7 @@ def change_feed_replay_dedup(spark: SparkSession, d: str) -> DataFrame:
     first = CH.first_arrivals(S.change_lines(spark, d)).where(F.col("copies") > 1)
     return first.select(
         "data_flow_id",
-        F.sha2(F.col("line"), 256).alias("line_sha256"),
+        F.col("line_hash").alias("line_sha256"),
         "copies",
         F.col("arrival.file_id").alias("first_file_id"),
         F.col("arrival.line_no").alias("first_line_no"),
@@ -311,3 +311,49 @@ def apply_changes_in_batches(spark: SparkSession, d: str, base_path: str | None
         return CH.published_state(CH.as_state_rows(CH.parse_changes(lines.limit(0))))
     publish_version(spark, CH.published_state(state), base + "/current", database, table, len(files))
     return read_table(spark, database, table)
+
+
+def rescued_data_csv(spark: SparkSession, d: str) -> DataFrame:
+    """Typed CSV records with a rescue column, for flows that ask for typed columns (inferSchema).
+
+    Column types are inferred once per flow from its earliest file, as a
+    schema is fixed when a flow starts; every record is then read with them.
+    A value that fails its type is kept as text in ``_rescued_data`` under
+    its column name, with the fields beyond the file's header as ``_extra``;
+    clean records have a null rescue column. Typed values are shown as text.
+    """
+    clean = C.flow_specs(_clean(spark, d), _vars(spark, d), "dev", "raw")
+    flows = clean.where(
+        (F.lower("source_format") == "csv")
+        & (F.lower(F.coalesce(F.element_at("reader_options", F.lit("inferSchema")), F.lit("false"))) == "true")
+    ).select("data_flow_id").distinct()
+    _, records = S.csv_headers_and_records(spark, d)
+    records = records.join(flows, "data_flow_id", "left_semi")
+    cols = list(CUSTOMER_COLUMNS)
+    from layerflow.sources.files import project_by_header
+
+    rec = project_by_header(records, cols, keep=["data_flow_id", "file_id", "line_no", "modified_at", "header", "fields"])
+    first_file = rec.groupBy("data_flow_id").agg(F.min(F.struct("modified_at", "file_id")).alias("first"))
+    sample = rec.join(first_file, "data_flow_id").where(F.col("file_id") == F.col("first.file_id")).drop("first")
+    types = _per_flow_types(sample, cols).groupBy("data_flow_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("column_name", "data_type"))).alias("types"))
+    typed = rec.join(types, "data_flow_id")
+
+    def as_type(c):
+        t = F.element_at(F.col("types"), F.lit(c))
+        v = F.col(c)
+        return (
+            F.when(t == "int", v.try_cast("int").cast("string"))
+            .when(t == "bigint", v.try_cast("bigint").cast("string"))
+            .when(t == "double", v.try_cast("double").cast("string"))
+            .otherwise(v)
+        )
+
+    failed = [F.when(F.col(c).isNotNull() & as_type(c).isNull(), F.col(c)).alias(c) for c in cols]
+    extra = F.filter(F.slice(F.col("fields"), F.size(F.col("header")) + 1, 1 << 16), lambda x: x.isNotNull())
+    rescue = F.struct(*failed, F.when(F.size(extra) > 0, extra).alias("_extra"))
+    any_bad = F.greatest(*[F.col(c).isNotNull() & as_type(c).isNull() for c in cols], F.size(extra) > 0)
+    return typed.select(
+        "data_flow_id", "file_id", "line_no", *[as_type(c).alias(c) for c in cols],
+        F.when(any_bad, F.to_json(rescue)).alias("_rescued_data"),
+    )

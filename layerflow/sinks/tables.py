@@ -48,17 +48,21 @@ def write_dataset(
     if fmt.lower() not in SUPPORTED_TARGETS:
         raise ValueError(f"unsupported target format {fmt!r}; targets are Parquet")
     obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer_df = observed
-    if partition_by:
-        writer_df = observed.hint("rebalance", *partition_by)
-    writer = writer_df.write.mode(mode).format(fmt.lower())
+    source = df.hint("rebalance", *partition_by) if partition_by else df
+    observed = source.observe(obs, F.count(F.lit(1)).alias("rows"))
+    writer = observed.write.mode(mode).format(fmt.lower())
     if options:
         writer = writer.options(**dict(options))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    return int(obs.get.get("rows", 0))
+    try:
+        return int(obs.get.get("rows", 0))
+    except Exception:
+        # Adaptive execution may replace an empty input by an empty relation,
+        # dropping the metrics node; the written files then hold no rows or are
+        # counted from their footers.
+        return df.sparkSession.read.format(fmt.lower()).load(path).count()
 
 
 def create_database(spark: SparkSession, database: str) -> None:

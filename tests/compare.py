@@ -23,18 +23,20 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def norm(v):
+    if hasattr(v, "asDict"):
+        return norm(v.asDict())
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
+    if isinstance(v, (list, tuple)) and not hasattr(v, "asDict"):
         return tuple(norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, norm(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
+        return norm(v.asDict())
+    if isinstance(v, dict):
+        return tuple(sorted(((k, norm(x)) for k, x in v.items()), key=repr))
     return v
 
 
