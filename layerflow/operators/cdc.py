@@ -16,7 +16,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layerflow.functions.changes import DAY_FIRST, PERSON_FIELDS, change_struct
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],

@@ -36,6 +36,7 @@ SPEC_COLUMNS = (
     "source_path",
     "reader_options",
     "source_schema",
+    "source_schema_path",
     "target_format",
     "target_database",
     "target_table",
@@ -101,6 +102,7 @@ def resolved(entries: DataFrame, path_vars: DataFrame, envs: Sequence[str] = DEF
         _key("source_format").alias("source_format"),
         path(F.element_at(F.col("source_details"), F.concat(F.lit("source_path_"), env))).alias("source_path"),
         F.element_at(F.col("source_details"), F.lit("source_schema")).alias("source_schema"),
+        path(F.element_at(F.col("source_details"), F.lit("source_schema_path"))).alias("source_schema_path"),
         F.col("reader_options"),
         env_key("raw_database").alias("raw_database"),
         _key("raw_table").alias("raw_table"),
@@ -228,6 +230,7 @@ def flow_specs(entries: DataFrame, path_vars: DataFrame, env: str, layer: str) -
             F.col("source_path"),
             F.col("reader_options"),
             F.col("source_schema"),
+            F.col("source_schema_path"),
             F.col("raw_database").alias("target_database"),
             F.col("raw_table").alias("target_table"),
             F.col("raw_table_path").alias("target_path"),
@@ -246,6 +249,7 @@ def flow_specs(entries: DataFrame, path_vars: DataFrame, env: str, layer: str) -
             F.col("raw_table_path").alias("source_path"),
             empty_map.alias("reader_options"),
             F.lit(None).cast("string").alias("source_schema"),
+            F.lit(None).cast("string").alias("source_schema_path"),
             F.col("intg_database").alias("target_database"),
             F.col("intg_table").alias("target_table"),
             F.col("intg_table_path").alias("target_path"),

@@ -69,6 +69,7 @@ def onboard(
     try:
         check_entries(entries, path_vars, env)
         specs = {layer: C.flow_specs(entries, path_vars, env, layer) for layer in C.LAYERS}
+        specs["raw"] = attach_schema_files(spark, specs["raw"])
         for layer in C.LAYERS:
             write_dataset(specs[layer], tables.path(layer))
             publish(spark, tables.database, tables.table(layer), tables.path(layer))
@@ -77,6 +78,25 @@ def onboard(
     return load_control(spark, tables)
 
 
+def attach_schema_files(spark: SparkSession, specs: DataFrame) -> DataFrame:
+    """Fill ``source_schema`` from the schema file an entry names in ``source_schema_path``.
+
+    A schema file holds a Spark struct schema as JSON. Only the distinct
+    schema paths of the control file are read (configuration-sized), in one
+    whole-file text scan, and joined to the specs by path.
+    """
+    paths = [r["source_schema_path"] for r in specs.where(F.col("source_schema_path").isNotNull())
+             .select("source_schema_path").distinct().collect()]
+    if not paths:
+        return specs
+    texts = spark.read.text(paths, wholetext=True).select(
+        F.regexp_replace(F.col("_metadata.file_path"), "^file:", "").alias("source_schema_path"),
+        F.col("value").alias("schema_text"),
+    )
+    joined = specs.join(F.broadcast(texts), "source_schema_path", "left")
+    return joined.withColumn("source_schema", F.coalesce("source_schema", "schema_text")).select(*C.SPEC_COLUMNS)
+
+
 def load_control(spark: SparkSession, tables: ControlTables, by: str = "name") -> DataFrame:
     """Both control tables as one spec DataFrame, found by catalog name or by path.
 

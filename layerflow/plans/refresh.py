@@ -14,7 +14,7 @@ import json
 import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +27,17 @@ from layerflow.sources.files import has_data_files, read_source
 
 @dataclass(frozen=True)
 class Features:
-    """Optional stages of a flow, all off by default."""
+    """Optional stages of a flow, all off by default.
+
+    ``declared_schema`` reads JSON sources with the schema stored in the spec
+    (no inference pass, fields outside it dropped); by default the schema is
+    inferred from the records, so unknown fields and broken lines are kept.
+    """
 
     partitions: bool = False
     expectations: bool = False
     cdc: bool = False
+    declared_schema: bool = False
 
 
 @dataclass
@@ -76,7 +82,8 @@ def run_flow(spark: SparkSession, spec: Row, features: Features = Features()) ->
     options = dict(spec["reader_options"] or {})
     if not has_data_files(spark, src, options):
         return FlowResult(row_count=None, status="skipped", **base)
-    df = read_source(spark, spec["source_format"], src, options, spec["source_schema"])
+    schema = spec["source_schema"] if features.declared_schema else None
+    df = read_source(spark, spec["source_format"], src, options, schema)
     quarantined = None
     if features.expectations and spec["dq_expectations"]:
         rules = quality.parse_expectations(spec["dq_expectations"])

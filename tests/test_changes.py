@@ -1,8 +1,6 @@
 """Change feeds: current state, tombstones, replays, batch order, history."""
 
-import datetime as dt
 import json
-import random
 
 from pyspark.sql import functions as F
 
@@ -53,7 +51,6 @@ def test_batches_give_the_same_state_in_any_order_and_with_replays(spark):
     ch = CH.as_state_rows(CH.parse_changes(lines_df(spark))).cache()
     expected = sorted(tuple(r) for r in CH.live(CH.current_state(CH.parse_changes(lines_df(spark)))).collect())
     orders = [[1, 2, 3], [3, 2, 1], [2, 3, 1, 3, 2]]
-    random.seed(1)
     for order in orders:
         state = None
         for fid in order:
@@ -73,3 +70,19 @@ def test_latest_per_key_drops_deleted(spark):
         [(1, 1, False), (1, 2, True), (2, 1, None), (2, 3, None), (3, 5, False)], "k long, seq long, is_deleted boolean")
     got = sorted((r["k"], r["seq"]) for r in latest_per_key(df, ["k"], ["seq"], F.col("is_deleted") == True).collect())
     assert got == [(2, 3), (3, 5)]
+
+
+def test_flow_cdc_settings_apply_to_raw_records(spark):
+    from layerflow.operators.cdc import apply_config
+
+    # Made-up raw change records for the test.
+    df = spark.createDataFrame(
+        [("a", "INSERT", "01-01-2026 10:00:00", "x"), ("a", "delete ", "02-01-2026 10:00:00", None),
+         ("a", "UPDATE", "01-01-2026 12:00:00", "late"), ("b", "INSERT", "01-01-2026 10:00:00", "y"),
+         ("b", "UPDATE", "not a date", "bad")],
+        "id string, operation string, operation_date string, firstname string",
+    )
+    config = {"keys": ["id"], "sequence_by": "operation_date", "sequence_format": "dd-MM-yyyy HH:mm:ss",
+              "delete_when": "upper(trim(operation)) = 'DELETE'"}
+    got = [(r["id"], r["firstname"]) for r in apply_config(df, config).collect()]
+    assert got == [("b", "y")]

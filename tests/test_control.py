@@ -3,8 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
-
 from layerflow.plans import control as C
 from layerflow.plans.onboard import ControlTables, OnboardingError, load_control, onboard
 from layerflow.sources.control_file import ControlFileError, read_control_file, scan_summary
@@ -128,3 +126,15 @@ def test_onboarding_rejects_before_writing(spark, tmp):
     again = onboard(spark, write_control(tmp, [entry(3)], "v2.json"), "dev", pv, tables)
     assert sorted(r["data_flow_id"] for r in again.collect()) == ["3", "3"]
     assert load_control(spark, tables, by="path").count() == 2
+
+
+def test_schema_file_fills_the_spec(spark, tmp):
+    schema = {"type": "struct", "fields": [{"name": "id", "type": "string", "nullable": True, "metadata": {}}]}
+    with open(f"{tmp}/schema.json", "w") as f:
+        json.dump(schema, f)
+    e = entry(1, source_details={"source_path_dev": "{root}/in/1", "source_schema_path": f"{tmp}/schema.json"})
+    tables = ControlTables("ctl_s", "raw_ctl", f"{tmp}/cs/raw", "intg_ctl", f"{tmp}/cs/intg")
+    pv = spark.createDataFrame(VARS, "env string, var_name string, var_value string")
+    specs = onboard(spark, write_control(tmp, [e]), "dev", pv, tables)
+    raw = specs.where("layer = 'raw'").first()
+    assert json.loads(raw["source_schema"]) == schema

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from layerflow.operators.reconcile import fingerprint, multiset_diff
 from layerflow.plans import pipeline
 from layerflow.plans.onboard import ControlTables, onboard
-from layerflow.plans.refresh import Features, RefreshError, published, refresh, results_frame
+from layerflow.plans.refresh import RefreshError, published, refresh
 from layerflow.sinks.tables import read_table
 
 
