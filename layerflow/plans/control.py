@@ -305,9 +305,9 @@ def dependency_levels(specs: DataFrame, max_rounds: int | None = None) -> DataFr
     depth of the flow graph. ``upstream`` lists direct dependencies as sorted
     ``layer:data_flow_id`` strings.
     """
-    specs = specs.select("layer", "data_flow_id", "source_path", "target_path").checkpoint()
+    specs = specs.select("layer", "data_flow_id", "source_path", "target_path").cache()
     nodes = specs.select("layer", "data_flow_id").distinct()
-    edges = dependency_edges(specs).checkpoint()
+    edges = dependency_edges(specs).cache()
     upstream = edges.groupBy("layer", "data_flow_id").agg(
         F.array_sort(F.collect_set(F.concat_ws(":", "up_layer", "up_id"))).alias("upstream"),
         F.count(F.lit(1)).alias("n_up"),
@@ -317,10 +317,10 @@ def dependency_levels(specs: DataFrame, max_rounds: int | None = None) -> DataFr
         "data_flow_id",
         F.coalesce("upstream", F.array().cast("array<string>")).alias("upstream"),
         F.coalesce("n_up", F.lit(0)).alias("n_up"),
-    )
-    levels = base.where("n_up = 0").select("layer", "data_flow_id", F.lit(0).alias("level"))
-    levels = levels.checkpoint()
-    limit = max_rounds if max_rounds is not None else specs.count()
+    ).cache()
+    levels = base.where("n_up = 0").select("layer", "data_flow_id", F.lit(0).alias("level")).checkpoint()
+    known_count = levels.count()
+    limit = max_rounds if max_rounds is not None else base.count()
     for _ in range(int(limit)):
         known = levels.select(
             F.col("layer").alias("up_layer"), F.col("data_flow_id").alias("up_id"), "level"
@@ -336,10 +336,13 @@ def dependency_levels(specs: DataFrame, max_rounds: int | None = None) -> DataFr
             .where("n_up = n_known")
             .select("layer", "data_flow_id", (F.col("max_up") + 1).alias("level"))
         )
-        new = cand.join(levels, ["layer", "data_flow_id"], "left_anti")
-        if new.isEmpty():
+        # Each round is checkpointed: the next round plans over a small
+        # materialised relation instead of the whole history of rounds.
+        grown = levels.unionByName(cand.join(levels, ["layer", "data_flow_id"], "left_anti")).checkpoint()
+        grown_count = grown.count()
+        if grown_count == known_count:
             break
-        levels = levels.unionByName(new).checkpoint()
+        levels, known_count = grown, grown_count
     return base.join(levels, ["layer", "data_flow_id"], "left").select(
         "layer", "data_flow_id", F.col("level").cast("int").alias("level"), "upstream"
     )

@@ -134,12 +134,33 @@ def csv_parse_options(options: Mapping[str, str] | None) -> dict[str, str]:
 
 
 def csv_fields(line: Column, options: Mapping[str, str] | None) -> Column:
-    """Split a CSV line into an ``array<string>`` of its fields (built-in ``from_csv``)."""
+    """Split a CSV line into an ``array<string>`` of its fields (built-in ``from_csv``).
+
+    Prefer :func:`with_csv_fields` inside a plan: it parses each line once
+    instead of once per field.
+    """
     ddl = ", ".join(f"c{i} string" for i in range(MAX_CSV_FIELDS))
     parsed = F.from_csv(line, ddl, csv_parse_options(options))
     return F.array(*[parsed[f"c{i}"] for i in range(MAX_CSV_FIELDS)])
 
 
+def with_csv_fields(df: DataFrame, line: str, options: Mapping[str, str] | None, out: str,
+                    drop_nulls: bool = False) -> DataFrame:
+    """Add ``out``, the fields of CSV text column ``line``, parsing each line once.
+
+    The line is parsed into a positional struct in one projection and the
+    array is built from that struct's fields in the next, so the parse is not
+    repeated per field.
+    """
+    ddl = ", ".join(f"c{i} string" for i in range(MAX_CSV_FIELDS))
+    tmp = f"__{out}_parsed"
+    parsed = df.withColumn(tmp, F.from_csv(F.col(line), ddl, csv_parse_options(options)))
+    # One SQL expression instead of one client call per field.
+    items = ", ".join(f"`{tmp}`.c{i}" for i in range(MAX_CSV_FIELDS))
+    fields = F.expr(f"filter(array({items}), x -> x IS NOT NULL)" if drop_nulls else f"array({items})")
+    return parsed.withColumn(out, fields).drop(tmp)
+
+
 def trim_fields(fields: Column) -> Column:
     """Drop trailing nulls beyond the last present field (for header lists)."""
     return F.filter(fields, lambda x: x.isNotNull())
@@ -154,11 +175,10 @@ def csv_by_header(lines: DataFrame, options: Mapping[str, str] | None, file_key:
     row per file and reach the records through a join on the file, which
     adaptive execution broadcasts when small and splits when skewed.
     """
-    headers = lines.where("is_header").select(
-        file_key, trim_fields(csv_fields(F.col("line"), options)).alias("header")
-    )
+    headers = with_csv_fields(lines.where("is_header").select(file_key, "line"), "line", options, "header",
+                              drop_nulls=True).select(file_key, "header")
     body = lines.where(~F.col("is_header") & ~is_blank(F.col("line")))
-    body = body.withColumn("fields", csv_fields(F.col("line"), options))
+    body = with_csv_fields(body, "line", options, "fields")
     return body.join(headers, file_key, "left")
 
 
@@ -201,7 +221,7 @@ def file_headers(lines: DataFrame, options: Mapping[str, str] | None) -> DataFra
             F.first("file_modified").alias("file_modified"),
         )
     )
-    return first.withColumn("header", trim_fields(csv_fields(F.col("header_line"), options)))
+    return with_csv_fields(first, "header_line", options, "header", drop_nulls=True)
 
 
 def read_csv_files(spark: SparkSession, path: str, options: Mapping[str, str] | None = None,
@@ -231,7 +251,7 @@ def csv_records_from_lines(lines: DataFrame, options: Mapping[str, str] | None =
     body = lines.join(headers.select("file_path", "header_pos", "header"), "file_path", "left").where(
         ~((F.col("block_start") == 0) & (F.col("pos") == F.col("header_pos"))) & ~is_blank(F.col("line"))
     )
-    records = body.withColumn("fields", csv_fields(F.col("line"), options))
+    records = with_csv_fields(body, "line", options, "fields")
     keep = ["file_path"] if keep_file else []
     return project_by_header(records, columns, keep)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from layerflow.functions.lists import options_map
 from layerflow.functions.paths import file_name, is_marker_name
-from layerflow.sources.files import csv_by_header, csv_fields, header_columns, project_by_header, trim_fields
+from layerflow.sources.files import csv_by_header, header_columns, project_by_header, with_csv_fields
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -86,9 +86,10 @@ def csv_headers_and_records(spark: SparkSession, tables_dir: str) -> tuple[DataF
         r = csv_by_header(part, g, file_key="file_id")
         recs.append(r)
         heads.append(
-            part.where("is_header").select(
-                "file_id", "data_flow_id", "modified_at", trim_fields(csv_fields(F.col("line"), g)).alias("header")
-            )
+            with_csv_fields(
+                part.where("is_header").select("file_id", "data_flow_id", "modified_at", "line"), "line", g, "header",
+                drop_nulls=True,
+            ).drop("line")
         )
     headers = heads[0]
     records = recs[0]
