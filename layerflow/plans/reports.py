@@ -243,7 +243,9 @@ def infer_column_types(spark: SparkSession, d: str) -> DataFrame:
     ).select("data_flow_id").distinct()
     rec = S.csv_records(spark, d).join(flows, "data_flow_id", "left_semi")
     cols = [c for c in rec.columns if c not in ("data_flow_id", "file_id", "line_no", "modified_at")]
-    return _per_flow_types(rec, cols)
+    headers, _ = S.csv_headers_and_records(spark, d)
+    own = headers.select("data_flow_id", F.explode("header").alias("column_name")).distinct()
+    return _per_flow_types(rec, cols).join(own, ["data_flow_id", "column_name"], "left_semi")
 
 
 def _per_flow_types(rec: DataFrame, cols) -> DataFrame:
