@@ -4,9 +4,13 @@ All shingles have one global order, rare ones first. Two sets that are similar
 enough must share a shingle among the first few of each (the prefix), so only
 documents that meet there are compared. To compare them, the order is cut into
 fragments: each pair's overlap is counted in every fragment on its own and
-summed. Documents with equal sets are one class throughout. Where very many
-classes meet at one shingle, they are first compared with one of them, and
-only those that this leaves unconnected are compared with each other.
+summed. Documents with equal sets are one class throughout.
+
+Where a crowd of classes meets at one shingle (many near copies of one text,
+say), they are not compared with each other but with one pivot, the class that
+has most in common with the others. Classes linked to the pivot are connected.
+Any other link in the crowd has an overlap that the pivot's shingles cannot
+explain, so both sides also meet at a shingle that the pivot lacks.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from layerflow.llm.words import hashed_words, mixed, shingles
 
 FREQUENCY_CELLS = 1 << 20
 FILTER_BITS = 1 << 23
-FRAGMENTS = 8
+FRAGMENTS = 4
 CROWD = 100
 
 
@@ -56,31 +60,31 @@ def class_of(shingle_set: np.ndarray) -> int:
     return int((mixed(shingle_set).sum(dtype=np.uint64) ^ np.uint64(len(shingle_set))).astype(np.int64))
 
 
-def document_classes(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, n_shingles and class of every document; equal sets have equal classes."""
+def classes_and_frequencies(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
+    """Read all texts once for two results.
 
-    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in source:
-            sets = [(len(s), class_of(s)) for s in shingle_sets(batch.column(1).to_pylist(), size)]
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "n_shingles": pa.array([n for n, _ in sets], pa.int64()), "class": pa.array([c for _, c in sets], pa.int64())})
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(batches, f"doc_id {kind}, n_shingles long, class long")
-
-
-def shingle_frequencies(docs: DataFrame, size: int) -> np.ndarray:
-    """In how many documents, about, the shingles of each of ``FREQUENCY_CELLS`` hash ranges occur.
-
-    The order of shingles needs no exact counts, only the same ones everywhere.
+    One is doc_id, n_shingles and class of every document; equal sets have
+    equal classes. The other tells in how many documents, about, the shingles
+    of each of ``FREQUENCY_CELLS`` hash ranges occur: the order of shingles
+    needs no exact counts, only the same ones everywhere.
     """
     slices = 64
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {kind}, n_shingles long, class long, slice long, counts binary"
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(FREQUENCY_CELLS, np.uint32)
+        id_type = None
         for batch in source:
-            for s in shingle_sets(batch.column(0).to_pylist(), size):
+            numbers, classes, id_type = [], [], batch.column(0).type
+            for s in shingle_sets(batch.column(1).to_pylist(), size):
                 total[cell_of(s)] += 1
-        yield pa.RecordBatch.from_pydict({"slice": np.arange(slices), "counts": [x.tobytes() for x in np.split(total, slices)]})
+                numbers.append(len(s))
+                classes.append(class_of(s))
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "n_shingles": pa.array(numbers, pa.int64()), "class": pa.array(classes, pa.int64()), "slice": pa.nulls(len(classes), pa.int64()), "counts": pa.nulls(len(classes), pa.binary())})
+        if id_type:
+            none = pa.nulls(slices, pa.int64())
+            yield pa.RecordBatch.from_pydict({"doc_id": pa.nulls(slices, id_type), "n_shingles": none, "class": none, "slice": np.arange(slices), "counts": [x.tobytes() for x in np.split(total, slices)]})
 
     def added(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(FREQUENCY_CELLS // slices, np.uint32)
@@ -89,9 +93,11 @@ def shingle_frequencies(docs: DataFrame, size: int) -> np.ndarray:
                 total += np.frombuffer(x.as_buffer(), np.uint32)
         yield pa.RecordBatch.from_pydict({"slice": [key[0].as_py()], "counts": [total.tobytes()]})
 
-    counts = docs.select("text").mapInArrow(batches, "slice long, counts binary").groupBy("slice").applyInArrow(added, "slice long, counts binary")
+    both = saved(docs.select("doc_id", "text").mapInArrow(batches, schema), "document-classes")
+    counts = both.where("slice is not null").select("slice", "counts").groupBy("slice").applyInArrow(added, "slice long, counts binary")
     rows = sorted(counts.collect())
-    return np.frombuffer(b"".join(bytes(r["counts"]) for r in rows), np.uint32) if rows else np.zeros(FREQUENCY_CELLS, np.uint32)
+    frequencies = np.frombuffer(b"".join(bytes(r["counts"]) for r in rows), np.uint32) if rows else np.zeros(FREQUENCY_CELLS, np.uint32)
+    return both.where("slice is null").select("doc_id", "n_shingles", "class"), frequencies
 
 
 def cell_of(shingle_set: np.ndarray) -> np.ndarray:
@@ -99,65 +105,68 @@ def cell_of(shingle_set: np.ndarray) -> np.ndarray:
 
 
 def frequency_levels(frequencies: np.ndarray) -> np.ndarray:
-    """0 for cells that hold little more than the mean, then one level for each doubling."""
+    """0 for cells that hold little more than the mean, then one level for each doubling, up to 15."""
     usual = 2 * frequencies.mean() + 8
-    return np.ceil(np.log2(np.maximum(frequencies / usual, 1))).astype(np.uint8)
+    return np.minimum(np.ceil(np.log2(np.maximum(frequencies / usual, 1))), 15).astype(np.int64)
+
+
+def places(shingle_set: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The set's sorted places in the global order: by level, then by hash."""
+    return np.sort(levels[cell_of(shingle_set)] << 59 | (shingle_set >> np.uint64(5)).view(np.int64))
 
 
 def prefixes(docs: DataFrame, rule: Similarity, levels: np.ndarray) -> DataFrame:
-    """shingle, class, n: the first shingles of every distinct set in the global order."""
+    """place, class, n: the first shingles of every distinct set."""
     shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in source:
-            found, classes, sizes = [np.zeros(0, np.uint64)], [], []
-            for s in shingle_sets(batch.column(0).to_pylist(), rule.words):
-                if not len(s) or (own := class_of(s)) in seen:
-                    continue
-                if len(seen) < 1 << 20:
-                    seen.add(own)
-                level, keep = shared.value[cell_of(s)], rule.prefix(len(s))
-                found.append(s[np.argsort(level, kind="stable")[:keep]] if level.any() else s[:keep])
-                classes.append(own)
+            found, classes, sizes = [np.zeros(0, np.int64)], [], []
+            for s in unseen(shingle_sets(batch.column(0).to_pylist(), rule.words), classes, seen):
+                found.append(places(s, shared.value)[: rule.prefix(len(s))])
                 sizes.append(len(s))
             counts = [len(x) for x in found[1:]]
-            yield pa.RecordBatch.from_pydict({"shingle": np.concatenate(found).view(np.int64), "class": np.repeat(np.array(classes, np.int64), counts), "n": np.repeat(np.array(sizes, np.int64), counts)})
+            yield pa.RecordBatch.from_pydict({"place": np.concatenate(found), "class": np.repeat(np.array(classes, np.int64), counts), "n": np.repeat(np.array(sizes, np.int64), counts)})
+
+    return docs.select("text").mapInArrow(batches, "place long, class long, n long")
 
-    return docs.select("text").mapInArrow(batches, "shingle long, class long, n long")
 
+def unseen(sets: Iterator[np.ndarray], classes: list[int], seen: set[int], wanted: np.ndarray | None = None) -> Iterator[np.ndarray]:
+    """Sets with words whose class is new to this task, as far as its memory of classes goes, and wanted."""
+    for s in sets:
+        own = class_of(s)
+        if len(s) and own not in seen and (wanted is None or wanted[own % FILTER_BITS]):
+            if len(seen) < 1 << 20:
+                seen.add(own)
+            classes.append(own)
+            yield s
 
-def fragments(docs: DataFrame, size: int, wanted: np.ndarray) -> DataFrame:
-    """class, fragment, part: the sets of wanted classes, cut at fixed places of the hash range."""
-    shared = docs.sparkSession.sparkContext.broadcast(wanted)
-    places = (np.arange(1, FRAGMENTS, dtype=np.uint64)) * np.uint64((1 << 64) // FRAGMENTS)
+
+def fragments(docs: DataFrame, rule: Similarity, levels: np.ndarray, wanted: np.ndarray) -> DataFrame:
+    """class, fragment, part: the places of wanted classes, cut where the global order is cut."""
+    shared = docs.sparkSession.sparkContext.broadcast((levels, wanted))
+    cuts = np.arange(1, FRAGMENTS) * ((1 << 59) // FRAGMENTS)
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in source:
-            classes, numbers, parts = [], [], []
-            for s in shingle_sets(batch.column(0).to_pylist(), size):
-                own = class_of(s)
-                if own in seen or not shared.value[own % FILTER_BITS]:
-                    continue
-                if len(seen) < 1 << 20:
-                    seen.add(own)
-                for k, part in enumerate(np.split(s.view(np.int64), np.searchsorted(s, places))):
-                    if len(part):
-                        classes.append(own)
-                        numbers.append(k)
-                        parts.append(part)
-            yield pa.RecordBatch.from_pydict({"class": pa.array(classes, pa.int64()), "fragment": pa.array(numbers, pa.int64()), "part": pa.array(parts, pa.list_(pa.int64()))})
+            rows: list[tuple[int, int, np.ndarray]] = []
+            classes: list[int] = []
+            for s in unseen(shingle_sets(batch.column(0).to_pylist(), rule.words), classes, seen, shared.value[1]):
+                own = places(s, shared.value[0])
+                rows += [(classes[-1], k, part) for k, part in enumerate(np.split(own, np.searchsorted(own, cuts))) if len(part)]
+            numbers, pieces, parts = zip(*rows, strict=True) if rows else ((), (), ())
+            yield pa.RecordBatch.from_pydict({"class": pa.array(numbers, pa.int64()), "fragment": pa.array(pieces, pa.int64()), "part": pa.array(parts, pa.list_(pa.int64()))})
 
     found = docs.select("text").mapInArrow(batches, "class long, fragment long, part array<long>")
-    return found.groupBy("class", "fragment").agg(F.first("part").alias("part"))
+    return saved(found.groupBy("class", "fragment").agg(F.first("part").alias("part")), "fragments")
 
 
-def wanted_classes(pairs: DataFrame) -> np.ndarray:
-    """A filter of fixed size that holds the classes of all pairs, and by chance a few others."""
+def wanted_classes(classes: DataFrame) -> np.ndarray:
+    """A filter of fixed size that holds all of ``classes`` (class), and by chance a few others."""
     words = (
-        pairs.select(F.explode(F.array("a", "b")).alias("class"))
-        .select(F.pmod("class", F.lit(FILTER_BITS)).alias("bit"))
+        classes.select(F.pmod("class", F.lit(FILTER_BITS)).alias("bit"))
         .groupBy(F.floor(F.col("bit") / 64).alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits"))
         .toPandas()
@@ -167,57 +176,85 @@ def wanted_classes(pairs: DataFrame) -> np.ndarray:
     return np.unpackbits(out.view(np.uint8), bitorder="little").astype(bool)
 
 
-def linked(docs: DataFrame, pairs: DataFrame, rule: Similarity) -> DataFrame:
-    """Those of ``pairs`` (a, b, na, nb) that are similar enough, by their overlaps in all fragments."""
-    parts = saved(fragments(docs, rule.words, wanted_classes(pairs)), "fragments")
+def in_fragments(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """``pairs`` with part_a and part_b, a row for each fragment that holds any of b."""
     of_a = parts.select(F.col("class").alias("a"), "fragment", F.col("part").alias("part_a"))
     of_b = parts.select(F.col("class").alias("b"), "fragment", F.col("part").alias("part_b"))
-    overlaps = (
-        pairs.join(of_a, "a")
-        .join(of_b, ["b", "fragment"])
-        .groupBy("a", "b", "na", "nb")
-        .agg(F.sum(F.size(F.array_intersect("part_a", "part_b"))).alias("overlap"))
-    )
-    return overlaps.where(rule.linked(F.col("overlap"), F.col("na"), F.col("nb"))).select("a", "b")
+    return pairs.join(of_b, "b").join(of_a, ["a", "fragment"], "left")
 
 
-def worth_comparing(meetings: DataFrame, rule: Similarity) -> DataFrame:
-    """Pairs (a, b, na, nb) that meet at enough prefix shingles.
+def overlap() -> Column:
+    return F.sum(F.coalesce(F.size(F.array_intersect("part_a", "part_b")), F.lit(0)))
 
-    Two sets share at most these and what follows the prefix of one of them.
-    """
-    rest = F.floor((rule.percent * F.greatest("na", "nb") + 99) / 100) - 1
-    pairs = meetings.groupBy("a", "b", "na", "nb").agg(F.count("*").alias("met"))
-    return pairs.where(rule.linked(F.col("met") + rest, F.col("na"), F.col("nb"))).drop("met")
+
+def members(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("class"))
 
 
-def similar_sizes(rule: Similarity) -> Column:
-    return 100 * F.least("na", "nb") >= rule.percent * F.greatest("na", "nb")
+def prefix_length(rule: Similarity, n: Column) -> Column:
+    return n - F.floor((rule.percent * n + 99) / 100) + 1
 
 
-def class_links(docs: DataFrame, rule: Similarity) -> DataFrame:
+def class_links(docs: DataFrame, rule: Similarity, levels: np.ndarray) -> DataFrame:
     """Links (a, b) between classes that connect all that belong together."""
-    levels = frequency_levels(shingle_frequencies(docs, rule.words))
     firsts = prefixes(docs, rule, levels)
-    places = firsts.groupBy("shingle").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least <> most")
-    met = saved(firsts.join(places.select("shingle"), "shingle").distinct(), "met-prefixes")
-    crowds = saved(met.groupBy("shingle").agg(F.count("*").alias("size"), F.min(F.struct("class", "n")).alias("first")).where(F.col("size") > CROWD), "crowds")
-    found = None
-    if crowds.limit(1).count():
-        with_first = met.join(crowds, "shingle").select(F.col("first.class").alias("a"), F.col("first.n").alias("na"), F.col("class").alias("b"), F.col("n").alias("nb"))
-        pairs = worth_comparing(with_first.where("a <> b").where(similar_sizes(rule)), rule)
-        found = saved(linked(docs, saved(pairs, "pairs"), rule), "class-links")
-        groups = components(found)
-        met = saved(met.join(groups, met["class"] == groups["node"], "left").select("shingle", "class", "n", F.coalesce("root", "class").alias("root")), "met-prefixes")
-        several = met.groupBy("shingle").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
-        met = met.join(several.select("shingle"), "shingle")
-    else:
-        met = met.withColumn("root", F.col("class"))
-    left = met.select("shingle", F.col("class").alias("a"), F.col("n").alias("na"), F.col("root").alias("root_a"))
-    right = met.select("shingle", F.col("class").alias("b"), F.col("n").alias("nb"), F.col("root").alias("root_b"))
-    meetings = left.join(right, "shingle").where("a < b and root_a <> root_b").where(similar_sizes(rule))
-    rest = linked(docs, saved(worth_comparing(meetings, rule), "pairs"), rule)
-    return rest if found is None else rest.union(found)
+    several = firsts.groupBy("place").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least <> most")
+    met = saved(firsts.join(several.select("place"), "place").distinct(), "met-prefixes")
+    crowds = saved(met.groupBy("place").agg(F.count("*").alias("size")).where(F.col("size") > CROWD), "crowds")
+    rest = F.col("n") - prefix_length(rule, F.col("n"))
+    if not crowds.limit(1).count():
+        return compared(docs, rule, levels, met.select(F.lit(0).cast("long").alias("scope"), "place", "class", "n", rest.alias("rest"), F.lit(False).alias("near")))
+    crowded = saved(met.join(crowds, "place"), "crowded-prefixes")
+    links, scoped, small = crowd_links(docs, rule, levels, crowded)
+    hidden = crowded.groupBy("class").agg(F.count("*").alias("hidden"))
+    plain = met.join(crowds, "place", "left_anti").join(hidden, "class", "left")
+    plain = plain.select(F.lit(0).cast("long").alias("scope"), "place", "class", "n", (rest + F.coalesce("hidden", F.lit(0))).alias("rest"), F.lit(False).alias("near"))
+    return links.union(compared(docs, rule, levels, plain.union(scoped), small))
+
+
+def compared(docs: DataFrame, rule: Similarity, levels: np.ndarray, meetings: DataFrame, more: DataFrame | None = None) -> DataFrame:
+    """Links among classes that meet at a place of one scope: rows scope, place, class, n, rest, near.
+
+    ``rest`` says how many shingles two sets can share beyond the places where
+    they meet. Classes that are both ``near`` the scope's pivot are connected
+    already. ``more`` has further pairs (a, b, na, nb) to compare.
+    """
+    side = lambda x: meetings.select("scope", "place", F.col("class").alias(x), F.col("n").alias(f"n{x}"), F.col("rest").alias(f"rest_{x}"), F.col("near").alias(f"near_{x}"))
+    alike = 100 * F.least("na", "nb") >= rule.percent * F.greatest("na", "nb")
+    met = side("a").join(side("b"), ["scope", "place"]).where("a < b and not (near_a and near_b)").where(alike)
+    pairs = met.groupBy("scope", "a", "b", "na", "nb", F.greatest("rest_a", "rest_b").alias("rest")).agg(F.count("*").alias("met"))
+    pairs = pairs.where(rule.linked(F.col("met") + F.col("rest"), F.col("na"), F.col("nb"))).select("a", "b", "na", "nb")
+    pairs = saved((pairs.union(more) if more else pairs).distinct(), "pairs")
+    parts = fragments(docs, rule, levels, wanted_classes(members(pairs)))
+    sums = in_fragments(pairs, parts).groupBy("a", "b", "na", "nb").agg(overlap().alias("overlap"))
+    return sums.where(rule.linked(F.col("overlap"), F.col("na"), F.col("nb"))).select("a", "b")
+
+
+def crowd_links(docs: DataFrame, rule: Similarity, levels: np.ndarray, crowded: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Compare the classes of each crowd (place, class, n) with its pivot.
+
+    Returns the links found, the places at which classes can still meet that
+    the pivot does not connect (for ``compared``), and the pairs whose overlap
+    the pivot may explain because one side is smaller than the pivot.
+    """
+    parts = fragments(docs, rule, levels, wanted_classes(crowded.select("class")))
+    exploded = parts.select("class", F.explode("part").alias("place"))
+    common = exploded.groupBy("place").agg(F.count("*").alias("size")).where(F.col("size") > CROWD)
+    central = exploded.join(common, "place").groupBy("class").agg(F.count("*").alias("common"))
+    pivots = crowded.join(central, "class").groupBy("place").agg(F.max(F.struct("common", (-F.col("n")).alias("less"), "class")).alias("pivot"))
+    pairs = crowded.join(pivots, "place").select(F.col("pivot.class").alias("a"), F.col("class").alias("b"), (-F.col("pivot.less")).alias("na"), F.col("n").alias("nb"))
+    pairs = in_fragments(saved(pairs.where("a <> b").distinct(), "pivot-pairs"), parts)
+    lacking = F.array_except("part_b", F.coalesce("part_a", F.array().cast("array<long>")))
+    sums = pairs.groupBy("a", "b", "na", "nb").agg(overlap().alias("overlap"), F.array_sort(F.flatten(F.collect_list(lacking))).alias("lacking"))
+    near = rule.linked(F.col("overlap"), F.col("na"), F.col("nb"))
+    sums = saved(sums.select("a", "b", "na", "nb", "overlap", near.alias("near"), F.slice("lacking", 1, prefix_length(rule, F.col("nb")).cast("int")).alias("lacking")), "pivot-overlaps")
+    scoped = sums.select(F.col("a").alias("scope"), F.explode("lacking").alias("place"), F.col("b").alias("class"), F.col("nb").alias("n"), (F.col("nb") - F.size("lacking")).alias("rest"), "near")
+    smaller = sums.where("nb < na").select("a", F.col("b").alias("c"), F.col("nb").alias("nc"))
+    least = smaller.groupBy("a").agg(F.min("nc").alias("least"))
+    explained = lambda n: rule.linked(F.col("overlap"), F.col("nb"), F.col(n))
+    open_ones = sums.where("not near").join(least, "a").where(explained("least")).select("a", "b", "nb", "overlap")
+    small = open_ones.join(smaller, "a").where("b <> c").where(explained("nc")).select(F.col("b").alias("a"), F.col("c").alias("b"), F.col("nb").alias("na"), F.col("nc").alias("nb"))
+    return sums.where("near").select("a", "b"), scoped, small
 
 
 def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -233,8 +270,8 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity(), id_c
     names it unless the group has no other.
     """
     docs = identified_texts(docs, id_col, text_col)
-    classes = saved(document_classes(docs, rule.words), "document-classes")
-    groups = components(class_links(docs, rule))
+    classes, frequencies = classes_and_frequencies(docs, rule.words)
+    groups = components(class_links(docs, rule, frequency_levels(frequencies)))
     rooted = classes.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("least_id")).join(groups, F.col("class") == F.col("node"), "left")
     rooted = saved(rooted.select("class", "least_id", F.coalesce("root", "class").alias("root")), "rooted-classes")
     names = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
