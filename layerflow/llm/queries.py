@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from layerflow.llm import exact_dedup, near_duplicates, quality_rules
+from layerflow.llm import exact_dedup, near_duplicates, quality_rules, secret_scan
 from layerflow.llm.common import identified_texts, table
 
 
@@ -28,3 +28,8 @@ def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles are 85 per cent alike."""
     rule = near_duplicates.Similarity(words=4, percent=85)
     return near_duplicates.near_duplicate_groups(table(spark, tables_dir, "documents"), rule)
+
+
+def text_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document; its source stands for both repository and owner."""
+    return secret_scan.scan(table(spark, tables_dir, "documents"))
