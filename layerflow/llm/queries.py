@@ -6,9 +6,11 @@ Each function takes a session and the folder that holds ``documents``,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from layerflow.llm import exact_dedup, near_duplicates, quality_rules, secret_scan
+from layerflow.llm import exact_dedup, near_duplicates, packing, quality_rules, secret_scan
 from layerflow.llm.common import identified_texts, table
 
 
@@ -33,3 +35,8 @@ def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of every document; its source stands for both repository and owner."""
     return secret_scan.scan(table(spark, tables_dir, "documents"))
+
+
+def packed_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as token sequences of 4096, with the tokenizer that TOKENIZER_DIR offers."""
+    return packing.pack(table(spark, tables_dir, "documents"), f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
