@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from layerflow.llm import exact_dedup, near_duplicates, packing, quality_rules, secret_scan
+from layerflow.llm import exact_dedup, near_duplicates, packing, pieces, quality_rules, secret_scan
 from layerflow.llm.common import identified_texts, table
 
 
@@ -40,3 +40,8 @@ def text_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as token sequences of 4096, with the tokenizer that TOKENIZER_DIR offers."""
     return packing.pack(table(spark, tables_dir, "documents"), f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+
+
+def encoded_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents encoded and decoded with the SentencePiece model that TOKENIZER_DIR offers."""
+    return pieces.encoded(table(spark, tables_dir, "documents"), f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
