@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from layerflow.llm import exact_dedup, near_duplicates, packing, pieces, quality_rules, secret_scan
+from layerflow.llm import exact_dedup, near_duplicates, packing, pieces, quality_classifier, quality_rules, secret_scan
 from layerflow.llm.common import identified_texts, table
 
 
@@ -45,3 +46,12 @@ def packed_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents encoded and decoded with the SentencePiece model that TOKENIZER_DIR offers."""
     return pieces.encoded(table(spark, tables_dir, "documents"), f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+
+
+def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that each document is good; a quarter of the documents is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = table(spark, tables_dir, "documents")
+    classifier = quality_classifier.fit(docs, table(spark, tables_dir, "labels").where(~held_out))
+    scored = quality_classifier.score(docs, classifier)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
