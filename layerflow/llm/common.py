@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,3 +66,19 @@ def map_texts(docs: DataFrame, rows_of: Callable[[pa.Array, list[str | None]], d
                 yield pa.RecordBatch.from_pydict(rows_of(batch.column(0), batch.column(1).to_pylist()))
 
     return docs.mapInArrow(batches, schema)
+
+
+def bit_filter(values: DataFrame, bits: int) -> np.ndarray:
+    """A filter of fixed size that holds all of ``values`` (value long), and by chance a few others.
+
+    ``filter[value % bits]`` tells whether a value may be there.
+    """
+    words = (
+        values.select(F.pmod("value", F.lit(bits)).alias("bit"))
+        .groupBy(F.floor(F.col("bit") / 64).alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits"))
+        .toPandas()
+    )
+    out = np.zeros(bits // 64, np.int64)
+    out[words["word"].to_numpy(np.int64)] = words["bits"]
+    return np.unpackbits(out.view(np.uint8), bitorder="little").astype(bool)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layerflow.llm.common import identified_texts, in_groups, saved
+from layerflow.llm.common import bit_filter, identified_texts, in_groups, saved
 from layerflow.llm.components import components
 from layerflow.llm.words import hashed_words, mixed, shingles
 
@@ -164,16 +164,7 @@ def fragments(docs: DataFrame, rule: Similarity, levels: np.ndarray, wanted: np.
 
 
 def wanted_classes(classes: DataFrame) -> np.ndarray:
-    """A filter of fixed size that holds all of ``classes`` (class), and by chance a few others."""
-    words = (
-        classes.select(F.pmod("class", F.lit(FILTER_BITS)).alias("bit"))
-        .groupBy(F.floor(F.col("bit") / 64).alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits"))
-        .toPandas()
-    )
-    out = np.zeros(FILTER_BITS // 64, np.int64)
-    out[words["word"].to_numpy(np.int64)] = words["bits"]
-    return np.unpackbits(out.view(np.uint8), bitorder="little").astype(bool)
+    return bit_filter(classes.select(F.col("class").alias("value")), FILTER_BITS)
 
 
 def in_fragments(pairs: DataFrame, parts: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerflow.llm import exact_dedup, near_duplicates, packing, pieces, quality_classifier, quality_rules, secret_scan
+from layerflow.llm import exact_dedup, near_duplicates, packing, pieces, quality_classifier, quality_rules, repeated_spans, secret_scan
 from layerflow.llm.common import identified_texts, table
 
 
@@ -55,3 +55,8 @@ def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     classifier = quality_classifier.fit(docs, table(spark, tables_dir, "labels").where(~held_out))
     scored = quality_classifier.score(docs, classifier)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without the strings of 400 bytes that occur again somewhere."""
+    return repeated_spans.without_repeats(table(spark, tables_dir, "documents"), 400)
