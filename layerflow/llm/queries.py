@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerflow.llm import exact_dedup, near_duplicates, packing, pieces, quality_classifier, quality_rules, repeated_spans, secret_scan
+from layerflow.llm import exact_dedup, html_text, near_duplicates, packing, pieces, quality_classifier, quality_rules, repeated_spans, secret_scan
 from layerflow.llm.common import identified_texts, table
 
 
@@ -60,3 +60,8 @@ def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of every document without the strings of 400 bytes that occur again somewhere."""
     return repeated_spans.without_repeats(table(spark, tables_dir, "documents"), 400)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.main_text(table(spark, tables_dir, "pages"))
