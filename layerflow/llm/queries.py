@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerflow.llm import exact_dedup, html_text, near_duplicates, packing, pieces, quality_classifier, quality_rules, repeated_spans, secret_scan
+from layerflow.llm import exact_dedup, html_text, lm_scoring, near_duplicates, packing, pieces, quality_classifier, quality_rules, repeated_spans, secret_scan
 from layerflow.llm.common import identified_texts, table
 
 
@@ -65,3 +65,11 @@ def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.main_text(table(spark, tables_dir, "pages"))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under language models of the corpus; a fifth of the documents is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    tokenizer = lm_scoring.Tokenizer(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", size=49408, start=49406, end=49407)
+    scored = lm_scoring.score(table(spark, tables_dir, "documents"), ~held_out, tokenizer)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
