@@ -160,7 +160,7 @@ def score(docs: DataFrame, in_training: Column, tokenizer: Tokenizer) -> DataFra
                         "doc_id": batch.column(0).slice(first, len(texts)),
                         "n_tokens": np.bincount(text, minlength=len(texts)),
                         "n_known": np.bincount(text[there], minlength=len(texts)),
-                        "logs": np.bincount(text[there], logs[at[there]], len(texts)),
+                        "logs": np.bincount(text[there], logs[at[there]], len(texts)).astype(float),
                         "score": model.log_probabilities([tokenizer.ids(t) for t in texts], tokenizer.start),
                         "rare": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(rare[order], pa.int64())),
                     }
