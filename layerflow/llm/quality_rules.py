@@ -21,6 +21,8 @@ from layerflow.llm.common import identified_texts, in_groups, map_texts, saved
 from layerflow.llm.words import hashed_words, shingles
 
 BUCKETS = 1 << 16
+#: The trusted multinomial's share; the corpus's own makes up the rest, so that no bucket is impossible.
+BLEND = 0.95
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, score double, kept boolean"
 
 
@@ -76,8 +78,7 @@ def fit(docs: DataFrame, trusted_ids: DataFrame, max_trusted: int = 20_000, stri
     corpus, target = bucket_counts(docs), bucket_counts(trusted.where("place % 2 = 0"))
     if not target.sum():
         return TargetModel(np.zeros(BUCKETS), -np.inf)
-    smooth = lambda n: (n + 1) / (n.sum() + BUCKETS)
-    ratios = np.log(smooth(target) / smooth(corpus))
+    ratios = np.log(1 - BLEND + BLEND * (target / target.sum()) / np.maximum(corpus / corpus.sum(), 1e-300))
     unseen = measure(trusted.where("place % 2 <> 0"), TargetModel(ratios, -np.inf))
     scores = unseen.where("not base_failed").select("score").toPandas()["score"]
     if scores.empty:
