@@ -16,8 +16,8 @@ import numpy as np
 BLOCK = 16
 RADIX = 37
 WIDTH = 16
-#: Which of the 2 * BLOCK inputs each of the BLOCK queries must not see.
-HIDDEN = np.where(np.arange(2 * BLOCK) > np.arange(BLOCK)[:, None] + BLOCK, np.float32(-1e9), np.float32(0))
+#: 1 where one of the BLOCK queries may see one of the 2 * BLOCK inputs, else 0.
+VISIBLE = (np.arange(2 * BLOCK) <= np.arange(BLOCK)[:, None] + BLOCK).astype(np.float32)
 
 
 def digits(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,23 +69,26 @@ class AttentionModel:
     def forward(self, inputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, list]:
         """The natural log-probability of each target (0 where there is none), and what ``gradients`` needs."""
         w = self.weights
-        x = w["embedding"][inputs] + w["position"]
+        x = np.take(w["embedding"], inputs, axis=0)
+        x += w["position"]
         q, k, v = x[:, BLOCK:] @ w["query"], x @ w["key"], x @ w["value"]
-        a = q @ k.transpose(0, 2, 1) * np.float32(WIDTH**-0.5) + HIDDEN
-        np.exp(a - a.max(-1, keepdims=True), out=a)
-        a /= a.sum(-1, keepdims=True)
+        q *= np.float32(WIDTH**-0.5)
+        a = q @ k.transpose(0, 2, 1)
+        np.exp(np.minimum(a, 60, out=a), out=a)
+        a *= VISIBLE
+        a /= (a @ np.ones(2 * BLOCK, a.dtype))[:, :, None]
         h = x[:, BLOCK:] + a @ v
         own = targets >= 0
         hidden, ids = h[own], targets[own]
         first, second, third = digits(ids)
         logits = (hidden @ w["output"]).reshape(-1, 3, RADIX)
         logits[:, 0] += self.biases[0]
-        logits[:, 1] += self.biases[1][first]
-        logits[:, 2] += self.biases[2][ids // RADIX]
+        logits[:, 1] += np.take(self.biases[1], first, axis=0)
+        logits[:, 2] += np.take(self.biases[2], ids // RADIX, axis=0)
         chosen = np.stack([first, second, third], 1)[:, :, None]
         picked = np.take_along_axis(logits, chosen, 2)[:, :, 0]
         np.exp(logits, out=logits)
-        sums = logits.sum(-1)
+        sums = logits @ np.ones(RADIX, logits.dtype)
         out = np.zeros(targets.shape, np.float64)
         out[own] = (picked - np.log(sums)).sum(1)
         return out, [inputs, x, q, k, v, a, own, hidden, logits / sums[..., None], chosen]
@@ -99,8 +102,8 @@ class AttentionModel:
         gh = np.zeros(q.shape, np.float32)
         gh[own] = g @ w["output"].T
         ga = gh @ v.transpose(0, 2, 1)
-        gs = a * (ga - (ga * a).sum(-1, keepdims=True)) * np.float32(WIDTH**-0.5)
-        gq, gk, gv = gs @ k, gs.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ gh
+        gs = a * (ga - (ga * a).sum(-1, keepdims=True))
+        gq, gk, gv = gs @ k * np.float32(WIDTH**-0.5), gs.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ gh
         gx = gk @ w["key"].T + gv @ w["value"].T
         gx[:, BLOCK:] += gh + gq @ w["query"].T
         flat = lambda z: z.reshape(-1, z.shape[-1])

@@ -41,8 +41,15 @@ class Tokenizer:
     start: int
     end: int
 
-    def ids(self, text: bytes) -> np.ndarray:
-        return np.append(np.frombuffer(word_ids(self.path).of_text(text.decode("utf-8", "replace")), "<u4"), self.end).astype(np.int64)
+    @property
+    def kind(self) -> str:
+        return "<u2" if self.size <= 1 << 16 else "<u4"
+
+    def encode(self, text: str | None) -> bytes:
+        return np.append(np.frombuffer(word_ids(self.path).of_text(text or ""), "<u4"), self.end).astype(self.kind).tobytes()
+
+    def ids(self, encoded: list[bytes]) -> list[np.ndarray]:
+        return [np.frombuffer(x, self.kind).astype(np.int64) for x in encoded]
 
 
 def words_with_ends(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -53,6 +60,18 @@ def words_with_ends(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.concatenate([text, np.arange(len(texts))])
 
 
+def tokenized(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """``docs`` (doc_id, text, in_training) with the ids of every text, written once for both later passes."""
+
+    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in source:
+            ids = [tokenizer.encode(t) for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary())], [*batch.schema.names, "ids"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return saved(docs.mapInArrow(batches, f"doc_id {kind}, text string, in_training boolean, ids binary"), "tokenized-texts")
+
+
 def gathered(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Counts of words (kind word) and ids (kind id) by batch, and blocks to train on, of all texts."""
 
@@ -60,9 +79,9 @@ def gathered(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         ids = np.zeros(tokenizer.size, np.int64)
         for batch in source:
             words, blocks = [np.zeros(0, np.int64)], []
-            for _, texts in in_groups(batch.column(0).to_pylist()):
+            for first, texts in in_groups(batch.column(0).to_pylist()):
                 words.append(words_with_ends(texts)[0])
-                own = [tokenizer.ids(t) for t in texts]
+                own = tokenizer.ids(batch.column(1).slice(first, len(texts)).to_pylist())
                 ids += np.bincount(np.concatenate(own), minlength=len(ids))
                 inputs, targets, _ = windows(own, tokenizer.start)
                 turn = mixed((targets * np.arange(1, BLOCK + 1)).sum(1).view(np.uint64)) % np.uint64(BLOCKS_FOR_ONE) == 0
@@ -77,7 +96,7 @@ def gathered(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def rows(kind: str, values, counts, blocks=None) -> pa.RecordBatch:
         return pa.RecordBatch.from_pydict({"kind": pa.array([kind] * len(values), pa.string()), "value": pa.array(values, pa.int64()), "n": pa.array(counts, pa.int64()), "blocks": pa.array(blocks or [None] * len(values), pa.binary())})
 
-    return saved(docs.select("text").mapInArrow(batches, "kind string, value long, n long, blocks binary"), "language-counts")
+    return saved(docs.select("text", "ids").mapInArrow(batches, "kind string, value long, n long, blocks binary"), "language-counts")
 
 
 def averaged(blocks: DataFrame, model: AttentionModel) -> AttentionModel:
@@ -134,6 +153,7 @@ def score(docs: DataFrame, in_training: Column, tokenizer: Tokenizer) -> DataFra
     both log10 probabilities.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), in_training.alias("in_training"))
+    docs = tokenized(docs, tokenizer)
     found = gathered(docs.where("in_training"), tokenizer)
     counts = saved(found.where("kind = 'word'").groupBy(F.col("value").alias("word")).agg(F.sum("n").alias("c")), "word-counts")
     total = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
@@ -161,14 +181,14 @@ def score(docs: DataFrame, in_training: Column, tokenizer: Tokenizer) -> DataFra
                         "n_tokens": np.bincount(text, minlength=len(texts)),
                         "n_known": np.bincount(text[there], minlength=len(texts)),
                         "logs": np.bincount(text[there], logs[at[there]], len(texts)).astype(float),
-                        "score": model.log_probabilities([tokenizer.ids(t) for t in texts], tokenizer.start),
+                        "score": model.log_probabilities(tokenizer.ids(batch.column(2).slice(first, len(texts)).to_pylist()), tokenizer.start),
                         "rare": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(rare[order], pa.int64())),
                     }
                 )
                 row += len(texts)
 
     schema = f"row long, doc_id {kind}, n_tokens long, n_known long, logs double, score double, rare array<long>"
-    scored = saved(docs.select("doc_id", "text").mapInArrow(batches, schema), "scored-texts")
+    scored = saved(docs.select("doc_id", "text", "ids").mapInArrow(batches, schema), "scored-texts")
     rare = scored.select("row", F.explode("rare").alias("word")).join(counts.where(F.col("c") < 2**least), "word", "left")
     rest = rare.groupBy("row").agg(F.sum(F.log10(F.coalesce("c", F.lit(0)) + 0.5)).alias("rare_logs"), F.count("c").alias("rare_known"))
     per_token = float(np.log10(total["tokens"] + 0.5 * (total["distinct"] + 1)))

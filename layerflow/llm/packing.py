@@ -10,13 +10,16 @@ Pieces then find their place by their rank among pieces of equal length.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,29 +29,64 @@ from layerflow.llm.common import identified_texts, saved
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
+#: Words of these characters (no controls, no white space, up to Latin-1) split into tokens' parts by ``PARTS``.
+PLAIN = re.compile("[!-~¡-¬®-ÿ]+")
+PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
 class WordIds(dict):
     """Token ids of words as little-endian bytes, for a tokenizer that drops white space.
 
     Such a tokenizer handles each word on its own, so a word is tokenized once
-    and then looked up. Beyond ``limit`` words the memory starts anew.
+    and then looked up. If the tokenizer also lowers the case, splits words by
+    ``SPLIT`` and marks where a part ends, new plain words are split here and
+    only their new parts are tokenized, all in one go. Beyond ``limit`` words
+    the memory starts anew.
     """
 
-    def __init__(self, path: str, limit: int = 600_000):
+    def __init__(self, path: str, limit: int = 1_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
+        with open(path, encoding="utf-8") as file:
+            described = json.load(file)
+        mark = described["model"].get("end_of_word_suffix")
+        rules = json.dumps([described["normalizer"], described["pre_tokenizer"]])
+        self.in_parts = bool(mark) and json.dumps(SPLIT) in rules and "Lowercase" in rules
+        if self.in_parts:
+            self.ends = np.array([(self.tokenizer.id_to_token(i) or "").endswith(mark) for i in range(self.tokenizer.get_vocab_size())])
 
     def of_text(self, text: str) -> bytes:
         words = text.encode("utf-8", "replace").split()
-        if new := list({w for w in words if w not in self}):
+        if new := {w for w in words if w not in self}:
             if len(self) + len(new) > self.limit:
                 self.clear()
-                new = list(set(words))
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in encoded), strict=True))
+                new = set(words)
+            self.learn(new)
         return b"".join(map(self.__getitem__, words))
 
+    def learn(self, words: set[bytes]) -> None:
+        split, whole = {}, []
+        for word in words:
+            text = word.decode()
+            if self.in_parts and "<|" not in text and PLAIN.fullmatch(text):
+                split[word] = [part.encode() for part in PARTS.findall(text.lower())]
+            else:
+                whole.append(word)
+        parts = list({part for own in split.values() for part in own if part not in self})
+        ids = np.array(self.tokenizer.encode(b" ".join(parts).decode(), add_special_tokens=False).ids if parts else [], "<u4")
+        bounds = [0, *(np.flatnonzero(self.ends[ids]) + 1)] if parts else [0]
+        if len(bounds) == len(parts) + 1:
+            self.update((part, ids[a:b].tobytes()) for part, a, b in zip(parts, bounds, bounds[1:], strict=False))
+            for word, own in split.items():
+                self[word] = b"".join(map(self.__getitem__, own))
+        else:
+            whole += split
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in whole], add_special_tokens=False)
+        self.update(zip(whole, (np.array(e.ids, "<u4").tobytes() for e in encoded), strict=True))
+
 
 _KNOWN: dict[str, WordIds] = {}
 

@@ -32,7 +32,7 @@ class PieceModel(dict):
     texts fall into words there that are encoded independently.
     """
 
-    def __init__(self, path: str, limit: int = 600_000):
+    def __init__(self, path: str, limit: int = 1_000_000):
         import ahocorasick
         from sentencepiece import SentencePieceProcessor
 
