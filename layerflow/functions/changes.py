@@ -56,8 +56,13 @@ def is_object(v: Column) -> Column:
 
 
 def parse_day_first(text: Column, pattern: str = DAY_FIRST) -> Column:
-    """Parse a date-time string strictly by ``pattern`` into ``timestamp_ntz``; invalid gives null."""
-    return F.try_to_timestamp(text, F.lit(pattern)).cast("timestamp_ntz")
+    """Parse a date-time string strictly by ``pattern`` into ``timestamp_ntz``; invalid gives null.
+
+    The text is read as UTC and counted from the epoch, so the session's time zone plays no part.
+    """
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(f"{pattern} xx"))
+    since = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (F.unix_micros(instant) / 1_000_000).cast("decimal(18,6)"))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since
 
 
 def change_struct(v: Column, pattern: str = DAY_FIRST) -> Column:

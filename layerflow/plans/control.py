@@ -152,9 +152,9 @@ def validate(entries: DataFrame, path_vars: DataFrame, envs: Sequence[str] = DEF
     """Every problem of every entry in each environment, as (env, entry_no, data_flow_id, problem).
 
     Problems: missing_id, duplicate_id, missing_format, unsupported_format,
-    missing_source_path, missing_target (a raw or intg database, table or
-    path absent for the env), unresolved_placeholder, relative_path,
-    shared_target and source_in_target. Entries without problems are absent.
+    missing_source_path, unresolved_placeholder, relative_path, shared_target
+    and source_in_target. Entries without problems are absent. An entry that
+    lacks a target is no problem here; a refresh skips it and says why.
     """
     r = resolved(entries, path_vars, envs)
     dup = (
@@ -198,11 +198,6 @@ def validate(entries: DataFrame, path_vars: DataFrame, envs: Sequence[str] = DEF
             F.when(fmt.isNull(), F.lit("missing_format")),
             F.when(fmt.isNotNull() & ~F.lower(fmt).isin(*SUPPORTED_FORMATS), F.lit("unsupported_format")),
             F.when(F.col("source_path").isNull(), F.lit("missing_source_path")),
-            F.when(
-                F.greatest(*[F.col(c).isNull() for c in (
-                    "raw_database", "raw_table", "raw_table_path", "intg_database", "intg_table", "intg_table_path")]),
-                F.lit("missing_target"),
-            ),
             F.when(any_placeholder, F.lit("unresolved_placeholder")),
             F.when(any_relative, F.lit("relative_path")),
             F.when(F.col("is_shared"), F.lit("shared_target")),

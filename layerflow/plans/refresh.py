@@ -73,13 +73,13 @@ def _under(path: str, root: str) -> bool:
 def run_flow(spark: SparkSession, spec: Row, features: Features = Features()) -> FlowResult:
     """Run one flow spec: read, optional quality and CDC stages, overwrite, publish."""
     src, tgt = spec["source_path"], spec["target_path"]
-    missing = [k for k in ("source_path", "target_path", "target_database", "target_table") if not spec[k]]
-    if missing:
-        raise ValueError(f"flow {spec['layer']}:{spec['data_flow_id']} lacks {', '.join(missing)}")
     base = dict(
         layer=spec["layer"], data_flow_id=spec["data_flow_id"], database=spec["target_database"],
         table_name=spec["target_table"], location=tgt,
     )
+    missing = [k for k in ("source_path", "target_path", "target_database", "target_table") if not spec[k]]
+    if missing:
+        return FlowResult(row_count=None, status="skipped", error=f"lacks {', '.join(missing)}", **base)
     if _under(src, tgt) or _under(tgt, src):
         raise ValueError(f"source {src} and target {tgt} overlap; overwriting would destroy the source")
     options = dict(spec["reader_options"] or {})

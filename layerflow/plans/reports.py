@@ -196,7 +196,7 @@ def column_profile(spark: SparkSession, d: str) -> DataFrame:
 def published_customer_purchases(spark: SparkSession, d: str) -> DataFrame:
     """Current purchases per customer id, with amounts and whether the id is a known customer."""
     cur = current_purchases(spark, d)
-    known = S.csv_records(spark, d).where(F.col("cus_id").isNotNull()).select("cus_id").distinct()
+    known = S.csv_records(spark, d, selected_only=True).where(F.col("cus_id").isNotNull()).select("cus_id").distinct()
     per = cur.groupBy("cus_id").agg(
         F.count(F.lit(1)).alias("purchases"), F.sum("amount").cast("decimal(22,2)").alias("total_amount")
     )
@@ -208,8 +208,8 @@ def published_customer_purchases(spark: SparkSession, d: str) -> DataFrame:
 # ---- CSV extracts --------------------------------------------------------------------------
 
 
-def _customer_records(spark: SparkSession, d: str) -> DataFrame:
-    rec = S.csv_records(spark, d)
+def _customer_records(spark: SparkSession, d: str, selected_only: bool = False) -> DataFrame:
+    rec = S.csv_records(spark, d, selected_only)
     for c in CUSTOMER_COLUMNS:
         if c not in rec.columns:
             rec = rec.withColumn(c, F.lit(None).cast("string"))
@@ -222,7 +222,7 @@ def duplicate_record_keys(spark: SparkSession, d: str) -> DataFrame:
 
 def customer_snapshot_latest(spark: SparkSession, d: str) -> DataFrame:
     return R.latest_records(
-        _customer_records(spark, d), "data_flow_id", "cus_id", ["modified_at", "file_id", "line_no"],
+        _customer_records(spark, d, selected_only=True), "data_flow_id", "cus_id", ["modified_at", "file_id", "line_no"],
         CUSTOMER_COLUMNS[1:],
     )
 
@@ -241,9 +241,9 @@ def infer_column_types(spark: SparkSession, d: str) -> DataFrame:
         (F.lower("source_format") == "csv")
         & (F.lower(F.coalesce(F.element_at("reader_options", F.lit("inferSchema")), F.lit("false"))) == "true")
     ).select("data_flow_id").distinct()
-    rec = S.csv_records(spark, d).join(flows, "data_flow_id", "left_semi")
+    rec = S.csv_records(spark, d, selected_only=True).join(flows, "data_flow_id", "left_semi")
     cols = [c for c in rec.columns if c not in ("data_flow_id", "file_id", "line_no", "modified_at")]
-    headers, _ = S.csv_headers_and_records(spark, d)
+    headers, _ = S.csv_headers_and_records(spark, d, selected_only=True)
     own = headers.select("data_flow_id", F.explode("header").alias("column_name")).distinct()
     return _per_flow_types(rec, cols).join(own, ["data_flow_id", "column_name"], "left_semi")
 
@@ -352,7 +352,7 @@ def rescued_data_csv(spark: SparkSession, d: str) -> DataFrame:
         )
 
     failed = [F.when(F.col(c).isNotNull() & as_type(c).isNull(), F.col(c)).alias(c) for c in cols]
-    extra = F.filter(F.slice(F.col("fields"), F.size(F.col("header")) + 1, 1 << 16), lambda x: x.isNotNull())
+    extra = F.filter(F.slice(F.col("fields"), F.size(F.col("header")) + 1, F.size("fields")), lambda x: x.isNotNull())
     rescue = F.struct(*failed, F.when(F.size(extra) > 0, extra).alias("_extra"))
     any_bad = F.greatest(*[F.col(c).isNotNull() & as_type(c).isNull() for c in cols], F.size(extra) > 0)
     return typed.select(

@@ -38,8 +38,6 @@ problems AS (
       CASE WHEN r.source_format IS NULL THEN 'missing_format' END,
       CASE WHEN r.source_format IS NOT NULL AND lower(r.source_format) NOT IN ('csv', 'json', 'parquet') THEN 'unsupported_format' END,
       CASE WHEN r.source_path IS NULL THEN 'missing_source_path' END,
-      CASE WHEN r.raw_database IS NULL OR r.raw_table IS NULL OR r.raw_table_path IS NULL
-             OR r.intg_database IS NULL OR r.intg_table IS NULL OR r.intg_table_path IS NULL THEN 'missing_target' END,
       CASE WHEN regexp_matches(coalesce(r.source_path, ''), '\{[^{}]*\}') OR regexp_matches(coalesce(r.raw_table_path, ''), '\{[^{}]*\}')
              OR regexp_matches(coalesce(r.intg_table_path, ''), '\{[^{}]*\}') THEN 'unresolved_placeholder' END,
       CASE WHEN (r.source_path IS NOT NULL AND NOT starts_with(r.source_path, '/'))

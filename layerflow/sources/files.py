@@ -39,8 +39,8 @@ CSV_PARSE_OPTIONS = (
     "comment",
 )
 
-#: Width of the positional field struct a CSV line is parsed into.
-MAX_CSV_FIELDS = 64
+#: Further options that CSV sources understand.
+CSV_READ_OPTIONS = ("header", "inferSchema", "mode", "multiLine", "maxColumns")
 
 CORRUPT = "_corrupt_record"
 
@@ -133,40 +133,36 @@ def csv_parse_options(options: Mapping[str, str] | None) -> dict[str, str]:
     return opts
 
 
-def csv_fields(line: Column, options: Mapping[str, str] | None) -> Column:
-    """Split a CSV line into an ``array<string>`` of its fields (built-in ``from_csv``).
-
-    Prefer :func:`with_csv_fields` inside a plan: it parses each line once
-    instead of once per field.
-    """
-    ddl = ", ".join(f"c{i} string" for i in range(MAX_CSV_FIELDS))
-    parsed = F.from_csv(line, ddl, csv_parse_options(options))
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_CSV_FIELDS)])
+def csv_width(lines: DataFrame, line: str, options: Mapping[str, str] | None) -> int:
+    """The most fields that any text of column ``line`` can have, by its separators."""
+    sep = csv_parse_options(options).get("sep", ",")
+    fields = F.size(F.split(F.col(line), "\\Q" + sep + "\\E", -1))
+    return max(1, lines.agg(F.max(fields).alias("n")).first()["n"] or 1)
 
 
-def with_csv_fields(df: DataFrame, line: str, options: Mapping[str, str] | None, out: str,
-                    drop_nulls: bool = False) -> DataFrame:
-    """Add ``out``, the fields of CSV text column ``line``, parsing each line once.
+def with_csv_fields(df: DataFrame, line: str, options: Mapping[str, str] | None, out: str, width: int) -> DataFrame:
+    """Add ``out``, the first ``width`` fields of CSV text column ``line``, parsing each line once.
 
     The line is parsed into a positional struct in one projection and the
     array is built from that struct's fields in the next, so the parse is not
     repeated per field.
     """
-    ddl = ", ".join(f"c{i} string" for i in range(MAX_CSV_FIELDS))
+    ddl = ", ".join(f"c{i} string" for i in range(width))
     tmp = f"__{out}_parsed"
-    parsed = df.withColumn(tmp, F.from_csv(F.col(line), ddl, csv_parse_options(options)))
+    opts = csv_parse_options(options) | {"maxColumns": str(max(20480, width + 1))}
+    parsed = df.withColumn(tmp, F.from_csv(F.col(line), ddl, opts))
     # One SQL expression instead of one client call per field.
-    items = ", ".join(f"`{tmp}`.c{i}" for i in range(MAX_CSV_FIELDS))
-    fields = F.expr(f"filter(array({items}), x -> x IS NOT NULL)" if drop_nulls else f"array({items})")
-    return parsed.withColumn(out, fields).drop(tmp)
+    items = ", ".join(f"`{tmp}`.c{i}" for i in range(width))
+    return parsed.withColumn(out, F.expr(f"array({items})")).drop(tmp)
 
 
-def trim_fields(fields: Column) -> Column:
-    """Drop trailing nulls beyond the last present field (for header lists)."""
-    return F.filter(fields, lambda x: x.isNotNull())
+def header_names(fields: Column) -> Column:
+    """Column names from a header's fields: nulls at the end go, a blank name becomes ``_c`` and its position."""
+    last = F.array_max(F.transform(fields, lambda x, i: F.when(x.isNull(), 0).otherwise(i + 1)))
+    return F.transform(F.slice(fields, 1, last), lambda x, i: F.coalesce(x, F.concat(F.lit("_c"), i.cast("string"))))
 
 
-def csv_by_header(lines: DataFrame, options: Mapping[str, str] | None, file_key: str = "file_path") -> DataFrame:
+def csv_by_header(lines: DataFrame, options: Mapping[str, str] | None, width: int, file_key: str = "file_path") -> DataFrame:
     """Turn CSV lines into records whose values follow each file's own header.
 
     ``lines`` has ``file_key``, ``line`` and ``is_header`` (true on each file's
@@ -175,10 +171,10 @@ def csv_by_header(lines: DataFrame, options: Mapping[str, str] | None, file_key:
     row per file and reach the records through a join on the file, which
     adaptive execution broadcasts when small and splits when skewed.
     """
-    headers = with_csv_fields(lines.where("is_header").select(file_key, "line"), "line", options, "header",
-                              drop_nulls=True).select(file_key, "header")
+    headers = with_csv_fields(lines.where("is_header").select(file_key, "line"), "line", options, "header", width)
+    headers = headers.select(file_key, header_names(F.col("header")).alias("header"))
     body = lines.where(~F.col("is_header") & ~is_blank(F.col("line")))
-    body = with_csv_fields(body, "line", options, "fields")
+    body = with_csv_fields(body, "line", options, "fields", width)
     return body.join(headers, file_key, "left")
 
 
@@ -205,14 +201,14 @@ def project_by_header(records: DataFrame, columns: Sequence[str], keep: Sequence
     return records.select(*cols)
 
 
-def file_headers(lines: DataFrame, options: Mapping[str, str] | None) -> DataFrame:
+def first_lines(lines: DataFrame) -> DataFrame:
     """Each file's first line and its position, one row per file.
 
     Only a file's first split (offset 0) can hold its header, and within a
     split lines keep their order, so the header is the earliest line there.
     The aggregation combines map-side, so a large file adds one row per task.
     """
-    first = (
+    return (
         lines.where(F.col("block_start") == 0)
         .groupBy("file_path")
         .agg(
@@ -221,18 +217,24 @@ def file_headers(lines: DataFrame, options: Mapping[str, str] | None) -> DataFra
             F.first("file_modified").alias("file_modified"),
         )
     )
-    return with_csv_fields(first, "header_line", options, "header", drop_nulls=True)
 
 
 def read_csv_files(spark: SparkSession, path: str, options: Mapping[str, str] | None = None,
                    keep_file: bool = False) -> DataFrame:
     """Read CSV files whose columns are matched by each file's own header names.
 
-    Line 1 of a file is its header; each later non-blank line is a record.
-    Every column is text; absent columns and missing trailing fields are null,
-    surplus fields are dropped. Columns are the union of all headers in order
-    of first appearance.
+    Line 1 of a file is its header, unless ``header`` is given as false; each
+    later non-blank line is a record. Every column is text; absent columns and
+    missing trailing fields are null, surplus fields are dropped. Columns are
+    the union of all headers in order of first appearance. With ``multiLine``
+    a quoted value may hold line feeds, and a file is read by one task.
+    Options that are not understood raise an error.
     """
+    unknown = set(options or {}) - {*FILE_OPTIONS, *CSV_PARSE_OPTIONS, *CSV_READ_OPTIONS}
+    if unknown or (options or {}).get("mode", "PERMISSIVE").upper() != "PERMISSIVE":
+        raise ValueError(f"unsupported CSV reader options: {', '.join(sorted(unknown)) or 'mode'}")
+    if _is_true(options, "multiLine"):
+        return read_multiline_csv(spark, path, options, keep_file)
     return csv_records_from_lines(read_lines(spark, path, options), options, keep_file=keep_file)
 
 
@@ -243,7 +245,16 @@ def csv_records_from_lines(lines: DataFrame, options: Mapping[str, str] | None =
     With ``columns`` the output has exactly those columns (a supplied schema);
     otherwise the union of all headers in order of first appearance.
     """
-    headers = file_headers(lines, options)
+    keep = ["file_path"] if keep_file else []
+    if not _is_true(options, "header", "true"):
+        body = lines.where(~is_blank(F.col("line")))
+        width = len(columns) if columns is not None else csv_width(body, "line", options)
+        names = columns if columns is not None else [f"_c{i}" for i in range(width)]
+        records = with_csv_fields(body, "line", options, "fields", max(1, width))
+        return records.select(*keep, *(F.col("fields")[i].alias(n) for i, n in enumerate(names)))
+    first = first_lines(lines)
+    width = csv_width(first, "header_line", options)
+    headers = with_csv_fields(first, "header_line", options, "header", width).withColumn("header", header_names(F.col("header")))
     if columns is None:
         columns = header_columns(
             headers.select("header", F.struct("file_modified", "file_path").alias("order")), "order"
@@ -251,9 +262,31 @@ def csv_records_from_lines(lines: DataFrame, options: Mapping[str, str] | None =
     body = lines.join(headers.select("file_path", "header_pos", "header"), "file_path", "left").where(
         ~((F.col("block_start") == 0) & (F.col("pos") == F.col("header_pos"))) & ~is_blank(F.col("line"))
     )
-    records = with_csv_fields(body, "line", options, "fields")
+    return project_by_header(with_csv_fields(body, "line", options, "fields", width), columns, keep)
+
+
+def _is_true(options: Mapping[str, str] | None, name: str, default: str = "false") -> bool:
+    return (options or {}).get(name, default).lower() == "true"
+
+
+def read_multiline_csv(spark: SparkSession, path: str, options: Mapping[str, str], keep_file: bool = False) -> DataFrame:
+    """CSV records whose quoted values may hold line feeds, matched by each file's header (itself one line)."""
+    width = csv_width(first_lines(read_lines(spark, path, options)), "header_line", options)
+    reader = spark.read.options(**_file_opts(options), **csv_parse_options(options)).options(header="false", multiLine="true")
+    rows = reader.schema(", ".join(f"c{i} string" for i in range(width))).csv(path).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("file_modified"),
+        F.monotonically_increasing_id().alias("pos"),
+        F.array(*(f"c{i}" for i in range(width))).alias("fields"),
+    )
     keep = ["file_path"] if keep_file else []
-    return project_by_header(records, columns, keep)
+    if not _is_true(options, "header", "true"):
+        return rows.select(*keep, *(F.col("fields")[i].alias(f"_c{i}") for i in range(width)))
+    first = rows.groupBy("file_path").agg(
+        F.min("pos").alias("header_pos"), F.min_by("fields", "pos").alias("header"), F.first("file_modified").alias("modified")
+    ).withColumn("header", header_names(F.col("header")))
+    columns = header_columns(first.select("header", F.struct("modified", "file_path").alias("order")), "order")
+    return project_by_header(rows.join(first, "file_path").where("pos <> header_pos"), columns, keep)
 
 
 INTEGER_RE = r"^[+-]?[0-9]+$"
@@ -324,11 +357,22 @@ def read_json_files(spark: SparkSession, path: str, options: Mapping[str, str] |
 
 
 def read_parquet_files(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    """Read Parquet files with their own schema; nested columns and types unchanged."""
-    opts = _file_opts(options)
-    if options and "mergeSchema" in options:
-        opts["mergeSchema"] = options["mergeSchema"]
-    return spark.read.options(**opts).parquet(path)
+    """Read Parquet files with their own schema; nested columns and types unchanged.
+
+    Columns that only the folder names hold (``name=value``) are kept as text.
+    """
+    opts = {**(options or {}), **_file_opts(options)}
+    files = spark.read.options(**opts).parquet(path)
+    below = [f.split("://")[-1].rsplit("/", 1)[0] for f in files.inputFiles()[:1]]
+    if not any("=" in part for folder in below for part in folder[len(path.split("://")[-1].rstrip("/")):].split("/")):
+        return files
+    opts.pop("recursiveFileLookup")
+    table = spark.read.options(**opts).parquet(path)
+    folders = [c for c in table.columns if c not in files.columns]
+    if not folders:
+        return files
+    schema = T.StructType([*files.schema.fields, *(T.StructField(c, T.StringType()) for c in folders)])
+    return spark.read.schema(schema).options(**opts).parquet(path)
 
 
 def schema_from_json(text: str | None) -> T.StructType | None:

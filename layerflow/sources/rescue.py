@@ -50,34 +50,3 @@ def _object_text(m):
                            F.lit(":"), e["value"]),
     )
     return F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
-
-
-def rescue_text_fields(records: DataFrame, types: dict[str, str], surplus: str | None = "fields",
-                       header: str | None = "header", rescue_col: str = RESCUE) -> DataFrame:
-    """Typed CSV columns with a rescue column for values that fail their type and surplus fields.
-
-    ``records`` holds text columns; each column in ``types`` is cast with
-    ``try_cast``. A non-null value that fails its cast becomes null and is
-    kept in ``_rescued_data`` under its column name; fields beyond the
-    file's header go there as ``_extra`` (a list).
-    """
-    cols, bad = [], []
-    for c in records.columns:
-        if c in (surplus, header):
-            continue
-        t = types.get(c, "string")
-        if t == "string":
-            cols.append(F.col(c))
-            continue
-        cast = F.col(c).try_cast(t)
-        cols.append(cast.alias(c))
-        bad += [F.lit(c), F.when(F.col(c).isNotNull() & cast.isNull(), F.col(c))]
-    items = F.map_filter(F.create_map(*bad), lambda k, v: v.isNotNull()) if bad else F.create_map().cast("map<string,string>")
-    extra = (
-        F.filter(F.slice(F.col(surplus), F.size(F.col(header)) + 1, 1 << 16), lambda x: x.isNotNull())
-        if surplus and header and surplus in records.columns and header in records.columns
-        else F.array().cast("array<string>")
-    )
-    j = F.to_json(F.struct(items.alias("fields"), extra.alias("_extra")))
-    rescued = F.when((F.size(items) > 0) | (F.size(extra) > 0), j)
-    return records.select(*cols, rescued.alias(rescue_col))

@@ -140,7 +140,5 @@ def test_schema_file_fills_the_spec(spark, tmp):
     assert json.loads(raw["source_schema"]) == schema
 
 
-def test_missing_target_keys_are_a_problem(spark, tmp):
-    got = problems(spark, tmp, [entry(1, raw_table=None), entry(2, intg_table_path_dev=None), entry(3)])
-    assert (1, "missing_target") in got and (2, "missing_target") in got
-    assert not any(n == 3 for n, _ in got)
+def test_missing_target_keys_are_left_to_the_refresh(spark, tmp):
+    assert not problems(spark, tmp, [entry(1, raw_table=None), entry(2, intg_table_path_dev=None), entry(3)])
