@@ -1,9 +1,9 @@
 """A small causal self-attention model over token ids, in numpy.
 
 An id has three digits in base ``RADIX``; each is predicted by a softmax over
-``RADIX`` values given the ones before it, so a token costs little. The biases
-are the logarithms of the corpus's own token counts: without any weights the
-model is the unigram distribution. Sequences are cut into blocks; a block is
+``RADIX`` values given the ones before it, so a token costs little. The model
+raises or lowers the chances that the corpus's own token counts give: without
+any weights it is the unigram distribution. Sequences are cut into blocks; a block is
 predicted from itself, causally masked, and the block before it.
 """
 
@@ -20,17 +20,13 @@ WIDTH = 16
 VISIBLE = (np.arange(2 * BLOCK) <= np.arange(BLOCK)[:, None] + BLOCK).astype(np.float32)
 
 
-def digits(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return ids // RADIX**2, ids // RADIX % RADIX, ids % RADIX
-
-
-def biases(counts: np.ndarray) -> list[np.ndarray]:
-    """Log-probabilities of each digit given those before it, from the count of every id."""
+def digit_chances(counts: np.ndarray) -> list[np.ndarray]:
+    """Chances of each digit's values, one row for all digits before it, from the count of every id."""
     full = np.full(RADIX**3, 1e-6)
     full[: len(counts)] = counts + 0.1
     full = full.reshape(RADIX, RADIX, RADIX)
-    levels = [full.sum((1, 2)), full.sum(2), full.reshape(-1, RADIX)]
-    return [np.log(x / x.sum(-1, keepdims=True)).astype(np.float32) for x in levels]
+    levels = [full.sum((1, 2))[None], full.sum(2), full.reshape(-1, RADIX)]
+    return [(x / x.sum(-1, keepdims=True)).astype(np.float32) for x in levels]
 
 
 def initial_weights(ids: int, seed: int = 1) -> dict[str, np.ndarray]:
@@ -61,44 +57,53 @@ def windows(texts: list[np.ndarray], start: int) -> tuple[np.ndarray, np.ndarray
     return np.maximum(inputs, 0), targets, text
 
 
+def flat(x: np.ndarray) -> np.ndarray:
+    return x.reshape(-1, x.shape[-1])
+
+
 @dataclass
 class AttentionModel:
     weights: dict[str, np.ndarray]
-    biases: list[np.ndarray]
+    chances: list[np.ndarray]
 
-    def forward(self, inputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, list]:
-        """The natural log-probability of each target (0 where there is none), and what ``gradients`` needs."""
-        w = self.weights
+    def attend(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The hidden state before each target, and what ``gradients`` needs besides."""
+        w, many = self.weights, len(inputs)
         x = np.take(w["embedding"], inputs, axis=0)
         x += w["position"]
-        q, k, v = x[:, BLOCK:] @ w["query"], x @ w["key"], x @ w["value"]
+        recent = np.ascontiguousarray(x[:, BLOCK:])
+        q, k, v = (flat(z) @ w[n] for z, n in ((recent, "query"), (x, "key"), (x, "value")))
         q *= np.float32(WIDTH**-0.5)
+        q, k, v = (z.reshape(many, -1, WIDTH) for z in (q, k, v))
         a = q @ k.transpose(0, 2, 1)
         np.exp(np.minimum(a, 60, out=a), out=a)
         a *= VISIBLE
-        a /= (a @ np.ones(2 * BLOCK, a.dtype))[:, :, None]
-        h = x[:, BLOCK:] + a @ v
-        own = targets >= 0
-        hidden, ids = h[own], targets[own]
-        first, second, third = digits(ids)
-        logits = (hidden @ w["output"]).reshape(-1, 3, RADIX)
-        logits[:, 0] += self.biases[0]
-        logits[:, 1] += np.take(self.biases[1], first, axis=0)
-        logits[:, 2] += np.take(self.biases[2], ids // RADIX, axis=0)
-        chosen = np.stack([first, second, third], 1)[:, :, None]
-        picked = np.take_along_axis(logits, chosen, 2)[:, :, 0]
-        np.exp(logits, out=logits)
-        sums = logits @ np.ones(RADIX, logits.dtype)
-        out = np.zeros(targets.shape, np.float64)
-        out[own] = (picked - np.log(sums)).sum(1)
-        return out, [inputs, x, q, k, v, a, own, hidden, logits / sums[..., None], chosen]
+        a /= (flat(a) @ np.ones(2 * BLOCK, a.dtype)).reshape(many, BLOCK, 1)
+        return recent + a @ v, x, q, k, v, a
+
+    def digits(self, hidden: np.ndarray, ids: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each digit of ``ids``: weights of all its values, their sum, and the digit itself."""
+        raised = hidden @ self.weights["output"]
+        np.exp(np.clip(raised, -60, 60, out=raised), out=raised)
+        out = []
+        for n, chances in enumerate(self.chances):
+            before, digit = np.divmod(ids // RADIX ** (2 - n), RADIX)
+            weights = np.take(chances, before, axis=0)
+            weights *= raised[:, n * RADIX : (n + 1) * RADIX]
+            out.append((weights, weights @ np.ones(RADIX, np.float32), digit))
+        return out
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean loss of a target; the embedding's is a row for each input."""
-        w = self.weights
-        _, (_, x, q, k, v, a, own, hidden, p, chosen) = self.forward(inputs, targets)
-        np.put_along_axis(p, chosen, np.take_along_axis(p, chosen, 2) - 1, 2)
-        g = p.reshape(len(p), -1) / np.float32(max(1, len(p)))
+        w, own = self.weights, targets >= 0
+        h, x, q, k, v, a = self.attend(inputs)
+        hidden = h[own]
+        parts = []
+        for weights, total, digit in self.digits(hidden, targets[own]):
+            p = weights / total[:, None]
+            p[np.arange(len(p)), digit] -= 1
+            parts.append(p)
+        g = np.hstack(parts) / np.float32(max(1, len(hidden)))
         gh = np.zeros(q.shape, np.float32)
         gh[own] = g @ w["output"].T
         ga = gh @ v.transpose(0, 2, 1)
@@ -106,7 +111,6 @@ class AttentionModel:
         gq, gk, gv = gs @ k * np.float32(WIDTH**-0.5), gs.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ gh
         gx = gk @ w["key"].T + gv @ w["value"].T
         gx[:, BLOCK:] += gh + gq @ w["query"].T
-        flat = lambda z: z.reshape(-1, z.shape[-1])
         return {
             "embedding": flat(gx),
             "position": gx.sum(0),
@@ -130,8 +134,15 @@ class AttentionModel:
                 squares[n][rows] += g * g
                 self.weights[n][rows] -= np.float32(rate) * g / np.sqrt(squares[n][rows])
 
-    def log_probabilities(self, texts: list[np.ndarray], start: int, batch: int = 256) -> np.ndarray:
+    def log_probabilities(self, texts: list[np.ndarray], start: int, batch: int = 64) -> np.ndarray:
         """The log10 probability of each sequence of ids; every id is scored once."""
         inputs, targets, text = windows(texts, start)
-        sums = [self.forward(inputs[i : i + batch], targets[i : i + batch])[0].sum(1) for i in range(0, len(inputs), batch)]
-        return np.bincount(text, np.concatenate(sums) if sums else None, len(texts)) / np.log(10)
+        sums = np.zeros(len(texts))
+        for i in range(0, len(inputs), batch):
+            own = targets[i : i + batch] >= 0
+            hidden, ids = self.attend(inputs[i : i + batch])[0][own], targets[i : i + batch][own]
+            chance, each = np.ones(len(ids)), np.arange(len(ids))
+            for weights, total, digit in self.digits(hidden, ids):
+                chance *= weights[each, digit] / total
+            sums += np.bincount(np.repeat(text[i : i + batch], own.sum(1)), np.log10(chance), len(texts))
+        return sums

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layerflow.llm.attention import BLOCK, AttentionModel, biases, initial_weights, windows
+from layerflow.llm.attention import BLOCK, AttentionModel, digit_chances, initial_weights, windows
 from layerflow.llm.common import in_groups, saved
 from layerflow.llm.packing import word_ids
 from layerflow.llm.words import hashed_words, mixed
@@ -52,24 +53,32 @@ class Tokenizer:
         return [np.frombuffer(x, self.kind).astype(np.int64) for x in encoded]
 
 
-def words_with_ends(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in lower case (A to Z only) and one end for each text; the text of each."""
+def words_with_ends(texts: list[bytes]) -> pa.ListArray:
+    """The hashes of each text's words in lower case (A to Z only), and an end after them."""
     words, bounds = hashed_words([t.lower() for t in texts])
-    text = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    hashes = np.concatenate([words.view(np.int64), np.full(len(texts), END)])
-    return hashes, np.concatenate([text, np.arange(len(texts))])
+    with_ends = np.insert(words.view(np.int64), bounds[1:], END)
+    return pa.ListArray.from_arrays(pa.array(bounds + np.arange(len(bounds)), pa.int32()), pa.array(with_ends))
+
+
+def runs(texts: list[np.ndarray], ids: int = 1 << 19) -> Iterator[tuple[int, int]]:
+    """Cut a list of texts where about ``ids`` ids are full, so that arrays over a run stay small."""
+    full = np.cumsum([len(t) for t in texts]) // ids
+    return pairwise([0, *(np.flatnonzero(np.diff(full)) + 1), len(texts)] if texts else [])
 
 
 def tokenized(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """``docs`` (doc_id, text, in_training) with the ids of every text, written once for both later passes."""
+    """``docs`` (doc_id, text, in_training) with ids and hashed words for texts, written once for both later passes."""
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            ids = [tokenizer.encode(t) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary())], [*batch.schema.names, "ids"])
+            own = batch.column(1).to_pylist()
+            for first, texts in in_groups(own):
+                part = batch.slice(first, len(texts))
+                ids = [tokenizer.encode(t) for t in own[first : first + len(texts)]]
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(ids, pa.binary()), words_with_ends(texts)], ["doc_id", "in_training", "ids", "words"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return saved(docs.mapInArrow(batches, f"doc_id {kind}, text string, in_training boolean, ids binary"), "tokenized-texts")
+    return saved(docs.mapInArrow(batches, f"doc_id {kind}, in_training boolean, ids binary, words array<long>"), "tokenized-texts")
 
 
 def gathered(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -78,16 +87,13 @@ def gathered(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = np.zeros(tokenizer.size, np.int64)
         for batch in source:
-            words, blocks = [np.zeros(0, np.int64)], []
-            for first, texts in in_groups(batch.column(0).to_pylist()):
-                words.append(words_with_ends(texts)[0])
-                own = tokenizer.ids(batch.column(1).slice(first, len(texts)).to_pylist())
-                ids += np.bincount(np.concatenate(own), minlength=len(ids))
-                inputs, targets, _ = windows(own, tokenizer.start)
+            own, blocks = tokenizer.ids(batch.column(1).to_pylist()), []
+            for first, end in runs(own):
+                ids += np.bincount(np.concatenate(own[first:end]), minlength=len(ids))
+                inputs, targets, _ = windows(own[first:end], tokenizer.start)
                 turn = mixed((targets * np.arange(1, BLOCK + 1)).sum(1).view(np.uint64)) % np.uint64(BLOCKS_FOR_ONE) == 0
                 blocks.append(np.hstack([inputs[turn], targets[turn]]).astype("<i4"))
-            found, counts = np.unique(np.concatenate(words), return_counts=True)
-            yield rows("word", found, counts)
+            yield rows("word", *np.unique(batch.column(0).flatten().to_numpy(), return_counts=True))
             if blocks:
                 yield rows("block", [0], [0], [np.concatenate(blocks).tobytes()])
         used = np.flatnonzero(ids)
@@ -96,7 +102,7 @@ def gathered(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def rows(kind: str, values, counts, blocks=None) -> pa.RecordBatch:
         return pa.RecordBatch.from_pydict({"kind": pa.array([kind] * len(values), pa.string()), "value": pa.array(values, pa.int64()), "n": pa.array(counts, pa.int64()), "blocks": pa.array(blocks or [None] * len(values), pa.binary())})
 
-    return saved(docs.select("text", "ids").mapInArrow(batches, "kind string, value long, n long, blocks binary"), "language-counts")
+    return saved(docs.select("words", "ids").mapInArrow(batches, "kind string, value long, n long, blocks binary"), "language-counts")
 
 
 def averaged(blocks: DataFrame, model: AttentionModel) -> AttentionModel:
@@ -105,7 +111,7 @@ def averaged(blocks: DataFrame, model: AttentionModel) -> AttentionModel:
     shared = blocks.sparkSession.sparkContext.broadcast(model)
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = AttentionModel({n: x.copy() for n, x in shared.value.weights.items()}, shared.value.biases)
+        own = AttentionModel({n: x.copy() for n, x in shared.value.weights.items()}, shared.value.chances)
         seen = 0
         for batch in source:
             for data in batch.column(0).to_pylist():
@@ -130,14 +136,14 @@ def averaged(blocks: DataFrame, model: AttentionModel) -> AttentionModel:
     flat = np.frombuffer(b"".join(bytes(r["part"]) for r in rows), np.float32)
     ends = np.cumsum([x.size for x in model.weights.values()])
     parts = np.split(flat, ends[:-1])
-    return AttentionModel({n: p.reshape(x.shape).copy() for (n, x), p in zip(model.weights.items(), parts, strict=True)}, model.biases)
+    return AttentionModel({n: p.reshape(x.shape).copy() for (n, x), p in zip(model.weights.items(), parts, strict=True)}, model.chances)
 
 
 def attention_model(found: DataFrame, tokenizer: Tokenizer) -> AttentionModel:
     counts = np.zeros(tokenizer.size, np.int64)
     for row in found.where("kind = 'id'").groupBy("value").agg(F.sum("n").alias("n")).collect():
         counts[row["value"]] = row["n"]
-    model = AttentionModel(initial_weights(tokenizer.size), biases(counts))
+    model = AttentionModel(initial_weights(tokenizer.size), digit_chances(counts))
     for _ in range(ROUNDS):
         model = averaged(found.where("kind = 'block'"), model)
     return model
@@ -168,27 +174,28 @@ def score(docs: DataFrame, in_training: Column, tokenizer: Tokenizer) -> DataFra
         logs = np.log10(np.append(c, 0) + 0.5)
         row = TaskContext.get().partitionId() << 40
         for batch in source:
-            for first, texts in in_groups(batch.column(1).to_pylist()):
-                words, text = words_with_ends(texts)
+            ids = tokenizer.ids(batch.column(2).to_pylist())
+            for first, end in runs(ids):
+                own, size = batch.column(1).slice(first, end - first), end - first
+                words, text = own.flatten().to_numpy(), np.repeat(np.arange(size), own.value_lengths())
                 at = np.searchsorted(known, words)
                 there = np.append(known, 0)[at] == words if len(known) else np.zeros(len(words), bool)
-                rare, order = words[~there], np.argsort(text[~there], kind="stable")
-                bounds = np.searchsorted(text[~there][order], np.arange(len(texts) + 1))
+                bounds = np.searchsorted(text[~there], np.arange(size + 1))
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "row": row + np.arange(len(texts)),
-                        "doc_id": batch.column(0).slice(first, len(texts)),
-                        "n_tokens": np.bincount(text, minlength=len(texts)),
-                        "n_known": np.bincount(text[there], minlength=len(texts)),
-                        "logs": np.bincount(text[there], logs[at[there]], len(texts)).astype(float),
-                        "score": model.log_probabilities(tokenizer.ids(batch.column(2).slice(first, len(texts)).to_pylist()), tokenizer.start),
-                        "rare": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(rare[order], pa.int64())),
+                        "row": row + np.arange(size),
+                        "doc_id": batch.column(0).slice(first, size),
+                        "n_tokens": np.bincount(text, minlength=size),
+                        "n_known": np.bincount(text[there], minlength=size),
+                        "logs": np.bincount(text[there], logs[at[there]], size).astype(float),
+                        "score": model.log_probabilities(ids[first:end], tokenizer.start),
+                        "rare": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(words[~there])),
                     }
                 )
-                row += len(texts)
+                row += size
 
     schema = f"row long, doc_id {kind}, n_tokens long, n_known long, logs double, score double, rare array<long>"
-    scored = saved(docs.select("doc_id", "text", "ids").mapInArrow(batches, schema), "scored-texts")
+    scored = saved(docs.select("doc_id", "words", "ids").mapInArrow(batches, schema), "scored-texts")
     rare = scored.select("row", F.explode("rare").alias("word")).join(counts.where(F.col("c") < 2**least), "word", "left")
     rest = rare.groupBy("row").agg(F.sum(F.log10(F.coalesce("c", F.lit(0)) + 0.5)).alias("rare_logs"), F.count("c").alias("rare_known"))
     per_token = float(np.log10(total["tokens"] + 0.5 * (total["distinct"] + 1)))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from layerflow.llm import lm_scoring
-from layerflow.llm.attention import AttentionModel, biases, initial_weights, windows
+from layerflow.llm.attention import AttentionModel, digit_chances, initial_weights, windows
 from layerflow.llm.queries import text_likelihoods
 
 
@@ -37,7 +37,7 @@ def test_attention_learns_and_scores_each_id_once():
     rng = np.random.default_rng(1)
     texts = [np.cumsum(rng.integers(1, 3, n)) % 50 + 50 for n in rng.integers(1, 90, 400)]
     counts = np.bincount(np.concatenate(texts), minlength=101)
-    model = AttentionModel(initial_weights(101), biases(counts))
+    model = AttentionModel(initial_weights(101), digit_chances(counts))
     unigram = model.log_probabilities(texts[300:], 100)
     chances = np.log10((counts + 0.1) / (counts + 0.1).sum())
     assert np.allclose(unigram, [chances[t].sum() for t in texts[300:]], rtol=1e-3)
