@@ -1,7 +1,7 @@
 """A small causal self-attention model over token ids, in numpy.
 
-An id has three digits in base ``RADIX``; each is predicted by a softmax over
-``RADIX`` values given the ones before it, so a token costs little. The model
+An id is written with a few digits; each is predicted by a softmax over its
+values given the ones before it, so a token costs little. The model
 raises or lowers the chances that the corpus's own token counts give: without
 any weights it is the unigram distribution. Sequences are cut into blocks; a block is
 predicted from itself, causally masked, and the block before it.
@@ -14,7 +14,8 @@ from dataclasses import dataclass
 import numpy as np
 
 BLOCK = 16
-RADIX = 37
+#: An id has DIGITS digits in base RADIX.
+DIGITS, RADIX = 3, 37
 WIDTH = 16
 #: 1 where one of the BLOCK queries may see one of the 2 * BLOCK inputs, else 0.
 VISIBLE = (np.arange(2 * BLOCK) <= np.arange(BLOCK)[:, None] + BLOCK).astype(np.float32)
@@ -22,10 +23,9 @@ VISIBLE = (np.arange(2 * BLOCK) <= np.arange(BLOCK)[:, None] + BLOCK).astype(np.
 
 def digit_chances(counts: np.ndarray) -> list[np.ndarray]:
     """Chances of each digit's values, one row for all digits before it, from the count of every id."""
-    full = np.full(RADIX**3, 1e-6)
+    full = np.full(RADIX**DIGITS, 1e-6)
     full[: len(counts)] = counts + 0.1
-    full = full.reshape(RADIX, RADIX, RADIX)
-    levels = [full.sum((1, 2))[None], full.sum(2), full.reshape(-1, RADIX)]
+    levels = [full.reshape(RADIX**n, RADIX, -1).sum(2) for n in range(DIGITS)]
     return [(x / x.sum(-1, keepdims=True)).astype(np.float32) for x in levels]
 
 
@@ -33,7 +33,7 @@ def initial_weights(ids: int, seed: int = 1) -> dict[str, np.ndarray]:
     rng = np.random.default_rng(seed)
     draw = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
     square = {n: draw(WIDTH, WIDTH) for n in ("query", "key", "value")}
-    return {"embedding": draw(ids, WIDTH), "position": draw(2 * BLOCK, WIDTH), **square, "output": np.zeros((WIDTH, 3 * RADIX), np.float32)}
+    return {"embedding": draw(ids, WIDTH), "position": draw(2 * BLOCK, WIDTH), **square, "output": np.zeros((WIDTH, DIGITS * RADIX), np.float32)}
 
 
 def windows(texts: list[np.ndarray], start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -87,7 +87,7 @@ class AttentionModel:
         np.exp(np.clip(raised, -60, 60, out=raised), out=raised)
         out = []
         for n, chances in enumerate(self.chances):
-            before, digit = np.divmod(ids // RADIX ** (2 - n), RADIX)
+            before, digit = np.divmod(ids // RADIX ** (DIGITS - 1 - n), RADIX)
             weights = np.take(chances, before, axis=0)
             weights *= raised[:, n * RADIX : (n + 1) * RADIX]
             out.append((weights, weights @ np.ones(RADIX, np.float32), digit))
