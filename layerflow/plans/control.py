@@ -34,6 +34,8 @@ SPEC_COLUMNS = (
     "data_flow_group",
     "source_format",
     "source_path",
+    "source_database",
+    "source_table",
     "reader_options",
     "source_schema",
     "source_schema_path",
@@ -101,6 +103,8 @@ def resolved(entries: DataFrame, path_vars: DataFrame, envs: Sequence[str] = DEF
         _key("data_flow_group").alias("data_flow_group"),
         _key("source_format").alias("source_format"),
         path(F.element_at(F.col("source_details"), F.concat(F.lit("source_path_"), env))).alias("source_path"),
+        F.element_at(F.col("source_details"), F.lit("source_database")).alias("source_database"),
+        F.element_at(F.col("source_details"), F.lit("source_table")).alias("source_table"),
         F.element_at(F.col("source_details"), F.lit("source_schema")).alias("source_schema"),
         path(F.element_at(F.col("source_details"), F.lit("source_schema_path"))).alias("source_schema_path"),
         F.col("reader_options"),
@@ -229,6 +233,8 @@ def flow_specs(entries: DataFrame, path_vars: DataFrame, env: str, layer: str) -
         cols = [
             F.col("source_format"),
             F.col("source_path"),
+            F.col("source_database"),
+            F.col("source_table"),
             F.col("reader_options"),
             F.col("source_schema"),
             F.col("source_schema_path"),
@@ -248,6 +254,8 @@ def flow_specs(entries: DataFrame, path_vars: DataFrame, env: str, layer: str) -
         cols = [
             F.lit("parquet").alias("source_format"),
             F.col("raw_table_path").alias("source_path"),
+            F.col("raw_database").alias("source_database"),
+            F.col("raw_table").alias("source_table"),
             empty_map.alias("reader_options"),
             F.lit(None).cast("string").alias("source_schema"),
             F.lit(None).cast("string").alias("source_schema_path"),
@@ -347,3 +355,30 @@ def dependency_levels(specs: DataFrame, max_rounds: int | None = None) -> DataFr
     return base.join(levels, ["layer", "data_flow_id"], "left").select(
         "layer", "data_flow_id", F.col("level").cast("int").alias("level"), "upstream"
     )
+
+
+def lineage(specs: DataFrame) -> DataFrame:
+    """Trace every spec back to the raw specs whose sources no other spec writes.
+
+    One row per spec and origin, with the labels of the origin's source system
+    and ``hops``, the fewest specs on a way between them, both counted. Each
+    round moves one spec further and keeps only pairs not met before, so a
+    cycle ends the search instead of repeating it.
+    """
+    specs = specs.select("layer", "data_flow_id", "source_path", "source_database", "source_table", "target_database", "target_table", "target_path").checkpoint()
+    key = ["layer", "data_flow_id"]
+    edges = dependency_edges(specs).checkpoint()
+    origins = specs.where("layer = 'raw'").join(edges, key, "left_anti")
+    newest = origins.select(*key, F.col("data_flow_id").alias("origin_flow_id"), F.lit(1).alias("hops")).checkpoint()
+    found = newest
+    while not newest.isEmpty():
+        reached = newest.select(F.col("layer").alias("up_layer"), F.col("data_flow_id").alias("up_id"), "origin_flow_id", (F.col("hops") + 1).alias("hops"))
+        below = edges.join(reached, ["up_layer", "up_id"]).select(*key, "origin_flow_id", "hops").distinct()
+        newest = below.join(found, [*key, "origin_flow_id"], "left_anti").select(*found.columns).checkpoint()
+        found = found.unionByName(newest).checkpoint()
+    labels = origins.select(F.col("data_flow_id").alias("origin_flow_id"), "source_database", "source_table")
+    return (
+        found.join(specs.select(*key, "target_database", "target_table"), key)
+        .join(labels, "origin_flow_id")
+        .select(*key, "target_database", "target_table", "origin_flow_id", "source_database", "source_table", "hops")
+    )

@@ -29,8 +29,8 @@ from layerflow.sources.files import has_data_files, read_source
 class Features:
     """Optional stages of a flow, all off by default.
 
-    ``declared_schema`` reads JSON sources with the schema stored in the spec
-    (no inference pass, fields outside it dropped); by default the schema is
+    ``declared_schema`` reads sources with the schema stored in the spec (no
+    inference pass, fields outside it dropped); by default the schema is
     inferred from the records, so unknown fields and broken lines are kept.
     """
 

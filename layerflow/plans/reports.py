@@ -78,6 +78,11 @@ def flow_dependency_levels(spark: SparkSession, d: str) -> DataFrame:
     return C.dependency_levels(C.all_specs(_clean(spark, d), _vars(spark, d), "dev"))
 
 
+def source_lineage(spark: SparkSession, d: str) -> DataFrame:
+    """The source systems' tables that feed each published table for dev, directly or through other flows."""
+    return C.lineage(C.all_specs(_clean(spark, d), _vars(spark, d), "dev"))
+
+
 # ---- landing zone --------------------------------------------------------------------------
 
 

@@ -40,7 +40,7 @@ CSV_PARSE_OPTIONS = (
 )
 
 #: Further options that CSV sources understand.
-CSV_READ_OPTIONS = ("header", "inferSchema", "mode", "multiLine", "maxColumns")
+CSV_READ_OPTIONS = ("header", "inferSchema", "mode", "multiLine", "maxColumns", "lineSep")
 
 CORRUPT = "_corrupt_record"
 
@@ -227,7 +227,8 @@ def read_csv_files(spark: SparkSession, path: str, options: Mapping[str, str] |
     later non-blank line is a record. Every column is text; absent columns and
     missing trailing fields are null, surplus fields are dropped. Columns are
     the union of all headers in order of first appearance. With ``multiLine``
-    a quoted value may hold line feeds, and a file is read by one task.
+    a quoted value may hold line feeds, and a file is read by one task; give
+    ``lineSep`` too if other line breaks inside values must stay as they are.
     Options that are not understood raise an error.
     """
     unknown = set(options or {}) - {*FILE_OPTIONS, *CSV_PARSE_OPTIONS, *CSV_READ_OPTIONS}
@@ -235,6 +236,8 @@ def read_csv_files(spark: SparkSession, path: str, options: Mapping[str, str] |
         raise ValueError(f"unsupported CSV reader options: {', '.join(sorted(unknown)) or 'mode'}")
     if _is_true(options, "multiLine"):
         return read_multiline_csv(spark, path, options, keep_file)
+    if "lineSep" in (options or {}):
+        raise ValueError("lineSep needs multiLine; otherwise lines end at any line break")
     return csv_records_from_lines(read_lines(spark, path, options), options, keep_file=keep_file)
 
 
@@ -273,6 +276,8 @@ def read_multiline_csv(spark: SparkSession, path: str, options: Mapping[str, str
     """CSV records whose quoted values may hold line feeds, matched by each file's header (itself one line)."""
     width = csv_width(first_lines(read_lines(spark, path, options)), "header_line", options)
     reader = spark.read.options(**_file_opts(options), **csv_parse_options(options)).options(header="false", multiLine="true")
+    if "lineSep" in options:
+        reader = reader.option("lineSep", options["lineSep"])
     rows = reader.schema(", ".join(f"c{i} string" for i in range(width))).csv(path).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("file_modified"),
@@ -356,12 +361,17 @@ def read_json_files(spark: SparkSession, path: str, options: Mapping[str, str] |
     return df
 
 
-def read_parquet_files(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
+def read_parquet_files(spark: SparkSession, path: str, options: Mapping[str, str] | None = None,
+                       schema: T.StructType | None = None) -> DataFrame:
     """Read Parquet files with their own schema; nested columns and types unchanged.
 
     Columns that only the folder names hold (``name=value``) are kept as text.
+    A declared schema is matched by name: columns that a file lacks are null,
+    undeclared ones are dropped.
     """
     opts = {**(options or {}), **_file_opts(options)}
+    if schema is not None:
+        return spark.read.schema(schema).options(**opts).parquet(path)
     files = spark.read.options(**opts).parquet(path)
     below = [f.split("://")[-1].rsplit("/", 1)[0] for f in files.inputFiles()[:1]]
     if not any("=" in part for folder in below for part in folder[len(path.split("://")[-1].rstrip("/")):].split("/")):
@@ -382,21 +392,39 @@ def schema_from_json(text: str | None) -> T.StructType | None:
     return T.StructType.fromJson(json.loads(text))
 
 
+def read_csv_with_schema(spark: SparkSession, path: str, options: Mapping[str, str] | None, schema: T.StructType) -> DataFrame:
+    """Read CSV files with declared columns and types; nothing is inferred.
+
+    Files without a header (``header=false``) give their fields by position,
+    and every option goes to Spark's own reader. Files with one are matched by
+    name: an absent column is null, an undeclared one is dropped. A value that
+    does not fit its type is null.
+    """
+    if not _is_true(options, "header", "true"):
+        return spark.read.schema(schema).options(**{**(options or {}), **_file_opts(options)}).csv(path)
+    rows = read_csv_files(spark, path, options)
+    value = lambda f: F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in rows.columns else F.lit(None).cast(f.dataType)
+    return rows.select(*(value(f).alias(f.name) for f in schema.fields))
+
+
 def read_source(spark: SparkSession, fmt: str, path: str, options: Mapping[str, str] | None = None,
                 schema: str | None = None) -> DataFrame:
     """Read a flow's source by format (csv, json or parquet, any case)."""
     kind = (fmt or "").lower()
     opts = dict(options or {})
+    declared = schema_from_json(schema)
     if kind == "csv":
+        if declared is not None:
+            return read_csv_with_schema(spark, path, opts, declared)
         df = read_csv_files(spark, path, opts)
         if opts.get("inferSchema", "false").lower() == "true":
             types = {r["column_name"]: r["data_type"] for r in infer_text_types(df, df.columns).collect()}
             df = apply_text_types(df, types)
         return df
     if kind == "json":
-        return read_json_files(spark, path, opts, schema_from_json(schema))
+        return read_json_files(spark, path, opts, declared)
     if kind == "parquet":
-        return read_parquet_files(spark, path, opts)
+        return read_parquet_files(spark, path, opts, declared)
     raise ValueError(f"unsupported source format {fmt!r}")
 
 

@@ -113,6 +113,21 @@ def test_dependency_levels_follow_paths_and_flag_cycles(spark):
     assert got[("raw", "c")][0] is None and got[("raw", "d")][0] is None
 
 
+def test_lineage_takes_the_shortest_way_and_ends_on_cycles(spark):
+    specs = spark.createDataFrame(
+        [
+            ("raw", "a", "/in/a", "/lake/raw/a", "crm", "people"),
+            ("intg", "a", "/lake/raw/a", "/lake/intg/a", "raw", "a"),
+            ("raw", "b", "/lake/intg/a/part", "/lake/raw/b", None, None),
+            ("raw", "c", "/lake/raw/d", "/lake/raw/c", None, None),
+            ("raw", "d", "/lake/raw/c", "/lake/raw/d", None, None),
+        ],
+        "layer string, data_flow_id string, source_path string, target_path string, source_database string, source_table string",
+    ).selectExpr("*", "'lake' AS target_database", "data_flow_id AS target_table")
+    got = {(r["layer"], r["data_flow_id"], r["origin_flow_id"], r["source_table"], r["hops"]) for r in C.lineage(specs).collect()}
+    assert got == {("raw", "a", "a", "people", 1), ("intg", "a", "a", "people", 2), ("raw", "b", "a", "people", 3)}
+
+
 def test_onboarding_rejects_before_writing(spark, tmp):
     tables = ControlTables("ctl_t", "raw_ctl", f"{tmp}/ctl/raw", "intg_ctl", f"{tmp}/ctl/intg")
     pv = spark.createDataFrame(VARS, "env string, var_name string, var_value string")

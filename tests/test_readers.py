@@ -1,7 +1,10 @@
 """File readers: CSV matched by header, JSON lines, listing and line numbers."""
 
+import datetime
 import os
 
+from pyspark.sql import types as T
+
 from layerflow.sources import files as FS
 
 
@@ -60,3 +63,19 @@ def test_type_inference_rules(spark):
                                "a string, b string, c string, d string, e string")
     got = {r["column_name"]: r["data_type"] for r in FS.infer_text_types(df, df.columns).collect()}
     assert got == {"a": "int", "b": "bigint", "c": "double", "d": "string", "e": "string"}
+
+
+def test_declared_schema_types_csv_and_parquet(spark, tmp):
+    schema = T.StructType().add("id", "long").add("name", "string").add("at", "timestamp_ntz")
+    for name, text in (("plain", "1|a|2026-01-02T03:04:05\nx||\n"), ("titled", "name|other|id\na|?|1\n|?|x\n")):
+        os.makedirs(f"{tmp}/{name}")
+        with open(f"{tmp}/{name}/part.csv", "w") as f:
+            f.write(text)
+    at = datetime.datetime(2026, 1, 2, 3, 4, 5)
+    plain = FS.read_source(spark, "csv", f"{tmp}/plain", {"header": "false", "sep": "|"}, schema.json())
+    assert plain.schema == schema and [tuple(r) for r in plain.collect()] == [(1, "a", at), (None, None, None)]
+    titled = FS.read_source(spark, "csv", f"{tmp}/titled", {"header": "true", "sep": "|"}, schema.json())
+    assert titled.schema == schema and [tuple(r)[::2] for r in titled.collect()] == [(1, None), (None, None)]
+    spark.range(1).selectExpr("'x' AS name", "id", "1 AS extra").write.parquet(f"{tmp}/pq")
+    table = FS.read_source(spark, "parquet", f"{tmp}/pq", {}, schema.json())
+    assert table.schema == schema and [tuple(r) for r in table.collect()] == [(0, "x", None)]
