@@ -1,12 +1,12 @@
 """The main text of web pages, by what the pages of a host have in common.
 
-Tokens are text blocks in their place of the markup. Tokens of one host with
-equal occurrence vectors (the same pages, as often on each) form a class. A
-class is valid when it spans nearly all pages of a host with enough of them,
-once a page. Valid classes nest in the markup's own frame (regions such as
-menus, footers, adverts and comments) into the host's template. What is left
-between template tokens are the slots, and those outside such regions are the
-page's main text.
+Tokens are opening tags and text blocks, each in its place of the markup.
+Tokens of one host with equal occurrence vectors (the same pages, as often on
+each) form a class. A class is valid when it is large, spans at least half of
+the host's pages, and keeps its order on them, nested in the slots of other
+classes. Valid classes are the host's template. What is left between its tokens
+are the slots; their text is the page's main text, except in regions such as
+menus, footers, adverts and comments.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerflow.llm.common import bit_filter, saved
+from layerflow.llm.common import saved
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
@@ -42,45 +42,61 @@ NAMES_APART = frozenset(
     "notice notification popup promo promoted promotion recommended related replies reply respond search share sharing sidebar signup social "
     "sponsor sponsored subscribe subscription teaser toolbar topbar widget".split()
 )
-#: A class is valid on hosts of at least so many pages, on at least this share of them.
-LEAST_PAGES, SHARE = 10, 0.9
-FILTER_BITS = 1 << 23
+#: What a place in the markup is in: an element apart from main text, one that holds it.
+IN_APART, IN_MAIN = 1, 4
+#: A valid class has at least so many tags and words, on at least so many different pages and this share of the host's.
+LEAST_TOKENS, LEAST_PAGES, SHARE = 3, 3, 0.5
+#: The share of its pages on which a valid class may be out of order.
+DISORDER = 0.1
 
 
 @lru_cache(1 << 16)
-def region(tag: str, attributes: str) -> int:
-    """1: an element apart from main text; 2: one that holds it; 0: neither."""
+def region(tag: str, attributes: str, around: int) -> int:
+    """What the inside of an element is in, given what is ``around`` it."""
     names = {w for found in ATTRIBUTES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found[1:]).lower())}
-    if tag in APART or names & NAMES_APART and tag not in ("html", "body"):
-        return 1
-    return 2 if tag in MAIN or "main" in names else 0
+    if tag in APART or tag == "header" and not around & IN_MAIN or names & NAMES_APART and tag not in ("html", "body"):
+        return around | IN_APART
+    return around | IN_MAIN if tag in MAIN or "main" in names else around
 
 
-def blocks(page: str) -> list[tuple[str, str]]:
-    """Role (the open elements) and text of every block of main text.
+@lru_cache(1 << 16)
+def tag_token(role: str) -> int:
+    return token(role, "")
+
+
+def token(role: str, words: str) -> int:
+    value = xxhash.xxh3_64_intdigest(f"{role}\n{words}".encode("utf-8", "replace"))
+    return value - (value >> 63 << 64)
+
+
+def parsed(page: str) -> tuple[list[tuple[int, int]], list[tuple[int, str]]]:
+    """The tokens of a page in their order, each with its number of words (0: a tag), and every block of main text with the place of its token.
 
     If a page marks its main text as such, only blocks there count. A header
     inside marked main text belongs to it, others do not.
     """
-    open_tags: list[tuple[str, int]] = []
-    found: list[tuple[str, str, bool]] = []
+    open_tags: list[tuple[str, int, str]] = []
+    found: list[tuple[int, str, int]] = []
+    tokens: list[tuple[int, int]] = []
     text: list[str] = []
-    apart = inside = at = 0
+    place, role, at = 0, "", 0
 
     def end_block() -> None:
         if text and (words := " ".join(html.unescape("".join(text)).split())):
-            found.append(("/".join(tag for tag, _ in open_tags if tag not in INLINE), words, inside > 0))
+            found.append((len(tokens), words, place))
+            tokens.append((token(role, words), words.count(" ") + 1))
         text.clear()
 
     def close(to: int) -> None:
-        nonlocal apart, inside
-        for _, kind in open_tags[to:]:
-            apart -= kind == 1
-            inside -= kind == 2
+        nonlocal place, role
+        _, before, above = open_tags[to - 1] if to else ("", 0, "")
+        if before != place:
+            end_block()
+        place, role = before, above
         del open_tags[to:]
 
     for m in MARKUP.finditer(page):
-        if not apart and m.start() > at:
+        if not place & IN_APART and m.start() > at:
             text.append(page[at : m.start()])
         at = m.end()
         if not m[3]:
@@ -93,57 +109,102 @@ def blocks(page: str) -> list[tuple[str, str]]:
             end_block()
         if m[2]:
             if (to := next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)) is not None:
-                if any(kind == 1 for _, kind in open_tags[to:]):
-                    text.clear()
                 close(to)
         elif tag not in VOID:
-            if tag not in INLINE and (to := next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] not in INLINE), None)) is not None:
-                if open_tags[to][0] == "p" or open_tags[to][0] == tag == "li":
-                    close(to)
-            kind = 1 if tag == "header" and not inside else region(tag, m[4])
-            if kind == 1 and not apart:
-                end_block()
-            open_tags.append((tag, kind))
-            apart += kind == 1
-            inside += kind == 2
-    if not apart:
+            if tag not in INLINE:
+                if (to := next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] not in INLINE), None)) is not None:
+                    if open_tags[to][0] == "p" or open_tags[to][0] == tag == "li":
+                        close(to)
+                place = region(tag, m[4], place)
+                role = f"{role}/{tag}"
+                tokens.append((tag_token(role), 0))
+            open_tags.append((tag, place, role))
+    if not place & IN_APART:
         text.append(page[at:])
     end_block()
-    marked = any(is_main for *_, is_main in found)
-    return [(role, words) for role, words, is_main in found if is_main or not marked]
-
+    for wanted in (IN_MAIN, 0):
+        if own := [(i, words) for i, words, place in found if place == wanted]:
+            return tokens, own
+    return tokens, []
 
-def token(role: str, words: str) -> int:
-    return int(np.uint64(xxhash.xxh3_64_intdigest(f"{role}\n{words}".encode("utf-8", "replace"))).astype(np.int64))
 
-
-def page_tokens(pages: DataFrame) -> DataFrame:
-    """host, page and token: each distinct block of each page, once with its number of occurrences."""
+def occurrences(pages: DataFrame) -> DataFrame:
+    """Each token of each page once: how often it occurs there, where first, and its number of words."""
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            hosts, keys, tokens, times = [], [], [], []
-            for host, key, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                own, counts = np.unique(np.array([token(*b) for b in blocks(page)], np.int64), return_counts=True)
-                hosts += [host] * len(own)
-                keys += [key] * len(own)
-                tokens.append(own)
-                times.append(counts)
-            none = np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_pydict({"host": pa.array(hosts, pa.string()), "page": pa.array(keys, pa.int64()), "token": np.concatenate([none, *tokens]), "times": np.concatenate([none, *times])})
+            row, found = [], [(np.zeros(0, np.int64),) * 4]
+            for i, (tokens, words) in enumerate(zip(batch.column("tokens"), batch.column("words"), strict=True)):
+                own, first, times = np.unique(tokens.values.to_numpy(), return_index=True, return_counts=True)
+                found.append((own, first, times, words.values.to_numpy()[first]))
+                row.append(np.full(len(own), i))
+            rows = pa.array(np.concatenate([np.zeros(0, np.int64), *row]))
+            columns = [pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*found, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("host").take(rows), batch.column("page").take(rows), *columns], ["host", "page", "token", "first", "times", "words"])
 
-    return pages.select("host", "page", "html").mapInArrow(batches, "host string, page long, token long, times long")
+    return pages.mapInArrow(batches, "host string, page long, token long, first long, times long, words long")
 
 
-def templates(tokens: DataFrame, pages: DataFrame) -> DataFrame:
-    """host and token of the valid classes: equal occurrence vectors that span the host.
+def classes(pages: DataFrame) -> DataFrame:
+    """host, class, n_pages and tokens (in their order, with their words) of all large classes that span enough of their host.
 
-    The exclusive or of a hash for each page stands for the vector.
+    The exclusive or of a hash for each page and number of occurrences stands for the vector.
     """
-    sizes = pages.where("host is not null").groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
-    vectors = tokens.groupBy("host", "token").agg(F.count("*").alias("n"), F.max("times").alias("times"), F.bit_xor(F.xxhash64("page")).alias("vector"))
-    wide = vectors.join(sizes, "host").where((F.col("n") >= SHARE * F.col("pages")) & (F.col("times") == 1))
-    return wide.select("host", "token", "vector")
+    sizes = pages.groupBy("host").agg(F.count("*").alias("of")).where(F.col("of") >= LEAST_PAGES)
+    vector = F.bit_xor(F.xxhash64("page", "times")).alias("class")
+    tokens = occurrences(pages).groupBy("host", "token").agg(F.count("*").alias("n_pages"), vector, F.avg("first").alias("place"), F.max("words").alias("words"))
+    wide = tokens.where(F.col("n_pages") >= LEAST_PAGES).join(sizes, "host").where(F.col("n_pages") >= SHARE * F.col("of"))
+    found = wide.groupBy("host", "class", "n_pages").agg(F.sort_array(F.collect_list(F.struct("place", "token", "words"))).alias("tokens"), F.sum(F.greatest("words", F.lit(1))).alias("size"))
+    return found.where(F.col("size") >= LEAST_TOKENS).drop("size")
+
+
+def out_of_order(tokens: list[int], places: dict[int, tuple[int, int]], sizes: dict[int, int]) -> set[int]:
+    """Classes whose tokens a page does not hold in their order, within one slot of every class around them.
+
+    ``places`` gives the class of a token and its place there, ``sizes`` the number of tokens of a class.
+    """
+    bad: set[int] = set()
+    around: list[list[int]] = []
+    for own, place in (places[t] for t in tokens if t in places):
+        at = next((i for i in range(len(around) - 1, -1, -1) if around[i][0] == own), len(around))
+        bad.update(c for c, _ in around[at + 1 :])
+        del around[at + 1 :]
+        if at == len(around):
+            around.append([own, 0])
+        if place != around[at][1]:
+            bad.add(own)
+        around[at][1] = place + 1
+        if place + 1 == sizes[own]:
+            around.pop()
+    return bad | {c for c, _ in around}
+
+
+def templates(pages: DataFrame) -> DataFrame:
+    """host and template: the text tokens of its valid classes.
+
+    Of a class out of order, texts that are large by themselves remain as classes of their own.
+    """
+    found = saved(classes(pages), "token-classes")
+    with_text = found.where(F.exists("tokens", lambda t: t["words"] > 0)).select("host").distinct()
+    frames = found.join(with_text, "host", "left_semi").groupBy("host").agg(F.collect_list(F.struct("class", F.col("tokens.token").alias("tokens"))).alias("frame"))
+
+    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, tuple[dict, dict]] = {}
+        for batch in source:
+            hosts, bad = [], []
+            for i, host in enumerate(batch.column("host").to_pylist()):
+                if host not in known:
+                    frame = batch.column("frame")[i].as_py()
+                    known[host] = {t: (c["class"], n) for c in frame for n, t in enumerate(c["tokens"])}, {c["class"]: len(c["tokens"]) for c in frame}
+                own = out_of_order(batch.column("tokens")[i].as_py(), *known[host])
+                hosts += [host] * len(own)
+                bad += own
+            yield pa.RecordBatch.from_pydict({"host": pa.array(hosts, pa.string()), "class": pa.array(bad, pa.int64())})
+
+    bad = pages.select("host", "tokens").join(frames, "host").mapInArrow(batches, "host string, class long").groupBy("host", "class").agg(F.count("*").alias("bad"))
+    valid = F.coalesce("bad", F.lit(0)) <= DISORDER * F.col("n_pages")
+    texts = found.join(bad, ["host", "class"], "left").select("host", valid.alias("valid"), F.explode("tokens").alias("t"))
+    return texts.where((F.col("t.words") >= LEAST_TOKENS) | F.col("valid") & (F.col("t.words") > 0)).groupBy("host").agg(F.collect_set("t.token").alias("template"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -152,35 +213,28 @@ def main_text(pages: DataFrame) -> DataFrame:
     Blocks are joined by line feeds; character references are decoded and
     white space inside a block becomes one space. A null page, and one without
     main text, has an empty text. Pages without a host in their url have no
-    template. Rows that repeat are pages of their own.
+    template. Rows that repeat are pages of their own, but equal markup counts
+    once for the template of its host.
     """
     host = F.lower(F.regexp_extract("url", r"^[^/?#]*//([^/?#]+)", 1))
     source = pages.select("page_id", "url", F.nullif(host, F.lit("")).alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-    source = source.withColumn("page", F.xxhash64("page_id", "url"))
-    tokens = saved(page_tokens(source), "page-tokens")
-    template = saved(templates(tokens, source.select("host")), "templates")
-    touched = tokens.join(template, ["host", "token"]).select(F.col("page").alias("value"))
-    shared = pages.sparkSession.sparkContext.broadcast(bit_filter(touched, FILTER_BITS))
 
     def texts(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            found, roles = [], []
-            for key, page in zip(batch.column("page").to_pylist(), batch.column("html").to_pylist(), strict=True):
-                own = blocks(page)
-                found.append("\n".join(words for _, words in own))
-                roles.append([token(*b) for b in own] if shared.value[key % FILTER_BITS] else None)
-            kept = {n: batch.column(n) for n in ("page_id", "url", "host")}
-            yield pa.RecordBatch.from_pydict({**kept, "text": pa.array(found, pa.string()), "tokens": pa.array(roles, pa.list_(pa.int64()))})
+            found = [parsed(page) for page in batch.column("html").to_pylist()]
+            columns = {n: batch.column(n) for n in ("page_id", "url", "host", "page")}
+            columns["text"] = pa.array(["\n".join(words for _, words in own) for _, own in found], pa.string())
+            columns["places"] = pa.array([[i for i, _ in own] for _, own in found], pa.list_(pa.int32()))
+            columns["tokens"] = pa.array([[t for t, _ in tokens] for tokens, _ in found], pa.list_(pa.int64()))
+            columns["words"] = pa.array([[n for _, n in tokens] for tokens, _ in found], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_pydict(columns)
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    extracted = source.mapInArrow(texts, f"page_id {kind}, url string, host string, text string, tokens array<long>")
-    if not shared.value.any():
-        return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
-    extracted = saved(extracted, "page-texts")
-    own = template.groupBy("host").agg(F.collect_set("token").alias("template"))
-    slots = F.filter(F.arrays_zip(F.split("text", "\n").alias("words"), F.col("tokens")), lambda b: ~F.array_contains("template", b["tokens"]))
-    parted = extracted.where("tokens is not null").join(own, "host", "left").withColumn(
-        "text", F.when(F.col("template").isNull(), F.col("text")).otherwise(F.array_join(F.transform(slots, lambda b: b["words"]), "\n"))
-    )
-    both = extracted.where("tokens is null").select("page_id", "url", "text").union(parted.select("page_id", "url", "text"))
-    return both.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    schema = f"page_id {kind}, url string, host string, page long, text string, places array<int>, tokens array<long>, words array<int>"
+    extracted = saved(source.withColumn("page", F.xxhash64("html")).mapInArrow(texts, schema), "page-texts")
+    different = extracted.where("host is not null").select("host", "page", "tokens", "words").dropDuplicates(["host", "page"])
+    template = saved(templates(saved(different, "different-pages")), "templates")
+    blocks = F.arrays_zip(F.split("text", "\n").alias("words"), F.col("places"))
+    slots = F.filter(blocks, lambda b: ~F.array_contains("template", F.get("tokens", b["places"])))
+    text = F.when(F.col("template").isNull() | (F.col("text") == ""), F.col("text")).otherwise(F.array_join(F.transform(slots, lambda b: b["words"]), "\n"))
+    return extracted.join(template, "host", "left").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))

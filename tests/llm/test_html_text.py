@@ -2,12 +2,12 @@
 
 import os
 
-from layerflow.llm.html_text import blocks, main_text
+from layerflow.llm.html_text import main_text, out_of_order, parsed
 from layerflow.llm.queries import page_texts
 
 
 def text(page):
-    return "\n".join(words for _, words in blocks(page))
+    return "\n".join(words for _, words in parsed(page)[1])
 
 
 def test_regions_apart_from_the_article():
@@ -24,6 +24,21 @@ def test_pages_without_marked_main_text():
     assert text("") == text("<p") == text("<nav>a</nav>") == ""
 
 
+def test_template_of_a_small_host(spark):
+    menu, notice = "<div><ul><li>Home<li>About</ul></div>", "<div>We use cookies here</div>"
+    rows = [(i, f"http://small.example/{i}", f"{menu}{notice}<div>Story {i}</div>" + notice * (i == 2)) for i in range(4)]
+    rows += [(i, f"http://copies.example/{i}", "<div>The same story everywhere</div>") for i in range(4, 8)]
+    found = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Story {i}" if i < 4 else "The same story everywhere" for i in range(8)}
+
+
+def test_classes_keep_their_order_and_nest():
+    places, sizes = {1: (10, 0), 2: (10, 1), 3: (20, 0), 4: (20, 1)}, {10: 2, 20: 2}
+    assert out_of_order([1, 3, 9, 4, 3, 4, 2], places, sizes) == set()
+    assert out_of_order([2, 1, 3, 4], places, sizes) == {10}
+    assert out_of_order([1, 3, 2, 4], places, sizes) == {20}
+
+
 def test_template_blocks_of_a_host_are_removed(spark):
     rows = [(i, f"http://made-up.example/{i}", f"<div>Read our terms</div><div>Story {i}</div><div>Twice</div>" + "<div>Twice</div>" * (i % 2)) for i in range(20)]
     rows += [(100, "http://other.example/", "<div>Read our terms</div>"), (101, None, None), (None, "x", "<p>y</p>"), (None, "x", "<p>y</p>")]
