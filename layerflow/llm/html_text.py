@@ -34,16 +34,17 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that never hold main text; a header or footer of the page, not of the article's title.
 APART = frozenset("head nav footer aside form button select menu dialog".split())
-MAIN = frozenset("article main".split())
-#: Words in class, id or role that name menus, headers, footers, sidebars, notices, adverts, forms and reader comments.
+#: Whole names in class, id or role of menus, headers, footers, sidebars, notices, adverts, forms and reader comments.
 NAMES_APART = frozenset(
-    "ad ads adbox advert advertisement advertising adverts alert announcement banner breadcrumb breadcrumbs comment comments commentlist complementary "
-    "consent contentinfo cookie cookies dialog discussion disqus feedback footer form gdpr login masthead menu modal nav navbar navigation newsletter "
-    "notice notification popup promo promoted promotion recommended related replies reply respond search share sharing sidebar signup social "
-    "sponsor sponsored subscribe subscription teaser toolbar topbar widget".split()
+    "ad ads adbox ad-box ad-container ad-slot advert advertisement advertising adverts alert announcement banner breadcrumb breadcrumbs comment comments "
+    "comment-form comment-list commentlist comments-area complementary consent contentinfo cookie cookie-banner cookie-consent cookie-notice cookies dialog "
+    "discussion disqus feedback footer form gdpr login main-menu main-navigation masthead menu modal nav nav-menu navbar navigation newsletter notice "
+    "notification popup promo promoted promotion recommended related related-posts replies reply respond search share share-buttons sharing sidebar signup "
+    "site-footer site-navigation social social-share sponsor sponsored subscribe subscription teaser toolbar topbar widget".split()
 )
-#: What a place in the markup is in: an element apart from main text, one that holds it.
-IN_APART, IN_MAIN = 1, 4
+NAMES_MAIN = frozenset("main main-content maincontent".split())
+#: What a place in the markup is in: an element apart from main text, one named so, one that holds main text.
+IN_APART, IN_NAMED, IN_MAIN = 1, 2, 4
 #: A valid class has at least so many tags and words, on at least so many different pages and this share of the host's.
 LEAST_TOKENS, LEAST_PAGES, SHARE = 3, 3, 0.5
 #: The share of its pages on which a valid class may be out of order.
@@ -52,11 +53,20 @@ DISORDER = 0.1
 
 @lru_cache(1 << 16)
 def region(tag: str, attributes: str, around: int) -> int:
-    """What the inside of an element is in, given what is ``around`` it."""
-    names = {w for found in ATTRIBUTES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found[1:]).lower())}
-    if tag in APART or tag == "header" and not around & IN_MAIN or names & NAMES_APART and tag not in ("html", "body"):
+    """What the inside of an element is in, given what is ``around`` it.
+
+    Names decide neither about article, main and inline elements nor about the whole page.
+    """
+    if tag in INLINE or tag in ("html", "body"):
+        return around
+    if tag in APART or tag == "header" and not around & IN_MAIN:
         return around | IN_APART
-    return around | IN_MAIN if tag in MAIN or "main" in names else around
+    if tag == "main":
+        return around & ~IN_NAMED | IN_MAIN
+    if tag == "article":
+        return around | IN_MAIN
+    names = {w for found in ATTRIBUTES.findall(attributes) for w in "".join(found[1:]).lower().split()}
+    return around | (IN_NAMED if names & NAMES_APART else 0) | (IN_MAIN if names & NAMES_MAIN else 0)
 
 
 @lru_cache(1 << 16)
@@ -73,7 +83,8 @@ def parsed(page: str) -> tuple[list[tuple[int, int]], list[tuple[int, str]]]:
     """The tokens of a page in their order, each with its number of words (0: a tag), and every block of main text with the place of its token.
 
     If a page marks its main text as such, only blocks there count. A header
-    inside marked main text belongs to it, others do not.
+    inside marked main text belongs to it, others do not. An article in a region
+    named as apart counts only on a page without any other text.
     """
     open_tags: list[tuple[str, int, str]] = []
     found: list[tuple[int, str, int]] = []
@@ -122,7 +133,7 @@ def parsed(page: str) -> tuple[list[tuple[int, int]], list[tuple[int, str]]]:
     if not place & IN_APART:
         text.append(page[at:])
     end_block()
-    for wanted in (IN_MAIN, 0):
+    for wanted in (IN_MAIN, 0, IN_MAIN | IN_NAMED):
         if own := [(i, words) for i, words, place in found if place == wanted]:
             return tokens, own
     return tokens, []

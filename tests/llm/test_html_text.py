@@ -24,6 +24,14 @@ def test_pages_without_marked_main_text():
     assert text("") == text("<p") == text("<nav>a</nav>") == ""
 
 
+def test_names_do_not_exclude_articles():
+    assert text('<main class="with-sidebar sidebar">Story</main>') == text('<article class="post comment">Story</article>') == "Story"
+    assert text('<article><p>Run <span class="token comment"># it</span></article>') == "Run # it"
+    assert text('<div id="main-title">Headline</div><div class="content no-comments">Story</div>') == "Headline\nStory"
+    assert text('<div class="widget"><main>Story</main></div><div>Menu</div>') == text('<div class="widget"><article>Story</article></div>') == "Story"
+    assert text('<div>Story</div><div class="comments"><article>Nice!</article></div>') == "Story"
+
+
 def test_template_of_a_small_host(spark):
     menu, notice = "<div><ul><li>Home<li>About</ul></div>", "<div>We use cookies here</div>"
     rows = [(i, f"http://small.example/{i}", f"{menu}{notice}<div>Story {i}</div>" + notice * (i == 2)) for i in range(4)]
