@@ -120,9 +120,13 @@ class AttentionModel:
             "output": hidden.T @ g,
         }
 
-    def train(self, inputs: np.ndarray, targets: np.ndarray, rate: float = 0.05, batch: int = 64) -> None:
-        """One pass over all blocks with Adagrad steps."""
-        squares = {n: np.full(x.shape, 1e-6, np.float32) for n, x in self.weights.items()}
+    def no_squares(self) -> dict[str, np.ndarray]:
+        """The sums of squared gradients before the first step."""
+        return {n: np.full(x.shape, 1e-6, np.float32) for n, x in self.weights.items()}
+
+    def train(self, inputs: np.ndarray, targets: np.ndarray, squares: dict[str, np.ndarray] | None = None, rate: float = 0.05, batch: int = 64) -> None:
+        """One pass over all blocks with Adagrad steps, which go on from ``squares`` if given."""
+        squares = squares or self.no_squares()
         for i in range(0, len(inputs), batch):
             for n, g in self.gradients(inputs[i : i + batch], targets[i : i + batch]).items():
                 rows = slice(None)

@@ -3,9 +3,8 @@
 The base model is the smoothed frequency of whole words. The other is a causal
 self-attention model over subword ids (``attention``). Both rest on counts of
 all training texts. The attention weights are learnt in rounds: every task
-trains on its share of blocks, starting from common weights, and the results
-are averaged. One block of ``BLOCKS_FOR_ONE`` in every training text is used for
-that, chosen by its content, so training grows with the corpus too.
+trains on all blocks of its share of these texts, starting from common weights,
+and the results are averaged.
 """
 
 from __future__ import annotations
@@ -20,12 +19,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layerflow.llm.attention import BLOCK, AttentionModel, digit_chances, initial_weights, windows
+from layerflow.llm.attention import AttentionModel, digit_chances, initial_weights, windows
 from layerflow.llm.common import in_groups, saved
 from layerflow.llm.packing import word_ids
-from layerflow.llm.words import hashed_words, mixed
+from layerflow.llm.words import hashed_words
 
-BLOCKS_FOR_ONE = 32
 ROUNDS = 2
 #: Words in the table that every task holds; the counts of rarer ones are joined.
 FREQUENT_WORDS = 1 << 17
@@ -82,42 +80,38 @@ def tokenized(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def gathered(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Counts of words (kind word) and ids (kind id) by batch, and blocks to train on, of all texts."""
+    """Counts of words (kind word) and ids (kind id) by batch, of all texts."""
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = np.zeros(tokenizer.size, np.int64)
         for batch in source:
-            own, blocks = tokenizer.ids(batch.column(1).to_pylist()), []
+            own = tokenizer.ids(batch.column(1).to_pylist())
             for first, end in runs(own):
                 ids += np.bincount(np.concatenate(own[first:end]), minlength=len(ids))
-                inputs, targets, _ = windows(own[first:end], tokenizer.start)
-                turn = mixed((targets * np.arange(1, BLOCK + 1)).sum(1).view(np.uint64)) % np.uint64(BLOCKS_FOR_ONE) == 0
-                blocks.append(np.hstack([inputs[turn], targets[turn]]).astype("<i4"))
             yield rows("word", *np.unique(batch.column(0).flatten().to_numpy(), return_counts=True))
-            if blocks:
-                yield rows("block", [0], [0], [np.concatenate(blocks).tobytes()])
         used = np.flatnonzero(ids)
         yield rows("id", used, ids[used])
 
-    def rows(kind: str, values, counts, blocks=None) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"kind": pa.array([kind] * len(values), pa.string()), "value": pa.array(values, pa.int64()), "n": pa.array(counts, pa.int64()), "blocks": pa.array(blocks or [None] * len(values), pa.binary())})
+    def rows(kind: str, values, counts) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"kind": pa.array([kind] * len(values), pa.string()), "value": pa.array(values, pa.int64()), "n": pa.array(counts, pa.int64())})
 
-    return saved(docs.select("words", "ids").mapInArrow(batches, "kind string, value long, n long, blocks binary"), "language-counts")
+    return saved(docs.select("words", "ids").mapInArrow(batches, "kind string, value long, n long"), "language-counts")
 
 
-def averaged(blocks: DataFrame, model: AttentionModel) -> AttentionModel:
-    """One round: train in every task, then average the weights by the number of blocks seen."""
+def averaged(docs: DataFrame, model: AttentionModel, tokenizer: Tokenizer) -> AttentionModel:
+    """One round: train on all texts in every task, then average the weights by the number of blocks seen."""
     slices = 16
-    shared = blocks.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = AttentionModel({n: x.copy() for n, x in shared.value.weights.items()}, shared.value.chances)
-        seen = 0
+        squares, seen = own.no_squares(), 0
         for batch in source:
-            for data in batch.column(0).to_pylist():
-                rows = np.frombuffer(data, "<i4").reshape(-1, 3 * BLOCK).astype(np.int64)
-                own.train(rows[:, : 2 * BLOCK], rows[:, 2 * BLOCK :])
-                seen += len(rows)
+            texts = tokenizer.ids(batch.column(0).to_pylist())
+            for first, end in runs(texts):
+                inputs, targets, _ = windows(texts[first:end], tokenizer.start)
+                own.train(inputs, targets, squares)
+                seen += len(inputs)
         if seen:
             parts = np.array_split(np.concatenate([x.ravel() for x in own.weights.values()]), slices)
             yield pa.RecordBatch.from_pydict({"slice": np.arange(slices), "seen": np.full(slices, seen), "part": [p.tobytes() for p in parts]})
@@ -130,7 +124,7 @@ def averaged(blocks: DataFrame, model: AttentionModel) -> AttentionModel:
         yield pa.RecordBatch.from_pydict({"slice": [key[0].as_py()], "seen": [seen], "part": [(total / seen).astype(np.float32).tobytes()]})
 
     schema = "slice long, seen long, part binary"
-    rows = sorted(blocks.select("blocks").mapInArrow(batches, schema).groupBy("slice").applyInArrow(mean, schema).collect())
+    rows = sorted(docs.select("ids").mapInArrow(batches, schema).groupBy("slice").applyInArrow(mean, schema).collect())
     if not rows:
         return model
     flat = np.frombuffer(b"".join(bytes(r["part"]) for r in rows), np.float32)
@@ -139,13 +133,13 @@ def averaged(blocks: DataFrame, model: AttentionModel) -> AttentionModel:
     return AttentionModel({n: p.reshape(x.shape).copy() for (n, x), p in zip(model.weights.items(), parts, strict=True)}, model.chances)
 
 
-def attention_model(found: DataFrame, tokenizer: Tokenizer) -> AttentionModel:
+def attention_model(docs: DataFrame, found: DataFrame, tokenizer: Tokenizer) -> AttentionModel:
     counts = np.zeros(tokenizer.size, np.int64)
     for row in found.where("kind = 'id'").groupBy("value").agg(F.sum("n").alias("n")).collect():
         counts[row["value"]] = row["n"]
     model = AttentionModel(initial_weights(tokenizer.size), digit_chances(counts))
     for _ in range(ROUNDS):
-        model = averaged(found.where("kind = 'block'"), model)
+        model = averaged(docs, model, tokenizer)
     return model
 
 
@@ -160,13 +154,14 @@ def score(docs: DataFrame, in_training: Column, tokenizer: Tokenizer) -> DataFra
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), in_training.alias("in_training"))
     docs = tokenized(docs, tokenizer)
-    found = gathered(docs.where("in_training"), tokenizer)
+    learnt = docs.where("in_training")
+    found = gathered(learnt, tokenizer)
     counts = saved(found.where("kind = 'word'").groupBy(F.col("value").alias("word")).agg(F.sum("n").alias("c")), "word-counts")
     total = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
     sizes = {r["size"]: r["n"] for r in counts.groupBy(F.floor(F.log2("c")).alias("size")).agg(F.count("*").alias("n")).collect()}
     least = next((s for s in sorted(sizes) if sum(n for k, n in sizes.items() if k >= s) <= FREQUENT_WORDS), 62)
     frequent = counts.where(F.col("c") >= 2**least).toPandas().sort_values("word")
-    shared = docs.sparkSession.sparkContext.broadcast((frequent["word"].to_numpy(np.int64), frequent["c"].to_numpy(np.int64), attention_model(found, tokenizer)))
+    shared = docs.sparkSession.sparkContext.broadcast((frequent["word"].to_numpy(np.int64), frequent["c"].to_numpy(np.int64), attention_model(learnt, found, tokenizer)))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -49,6 +49,17 @@ def test_attention_learns_and_scores_each_id_once():
     assert (model.log_probabilities(changed, 100) < model.log_probabilities(texts[300:], 100)).all()
 
 
+def test_every_block_is_learnt_from(spark):
+    tokenizer = lm_scoring.Tokenizer("", 101, 99, 100)
+    texts = [np.arange(i, i + 40) % 90 for i in range(30)]
+    docs = spark.createDataFrame([(bytearray(t.astype(tokenizer.kind).tobytes()),) for t in texts], "ids binary").coalesce(1)
+    start = AttentionModel(initial_weights(101), digit_chances(np.bincount(np.concatenate(texts), minlength=101)))
+    start.weights["output"] += 0.1 * np.random.default_rng(2).normal(size=start.weights["output"].shape).astype(np.float32)
+    found = lm_scoring.averaged(docs, start, tokenizer)
+    changed = (found.weights["embedding"] != start.weights["embedding"]).any(1)
+    assert set(np.flatnonzero(changed)) >= {int(i) for t in texts for i in t[:-1]}
+
+
 def test_odd_rows(spark):
     from pyspark.sql import functions as F
 
