@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layerflow.llm.attention import AttentionModel, digit_chances, initial_weights, windows
+from layerflow.llm.attention import WIDTH, AttentionModel, digit_chances, initial_weights, windows
 from layerflow.llm.common import in_groups, saved
 from layerflow.llm.packing import word_ids
 from layerflow.llm.words import hashed_words
@@ -99,31 +99,39 @@ def gathered(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def averaged(docs: DataFrame, model: AttentionModel, tokenizer: Tokenizer) -> AttentionModel:
-    """One round: train on all texts in every task, then average the weights by the number of blocks seen."""
+    """One round: train on all texts in every task, then average the weights.
+
+    An id's embedding counts by how often the id was seen, all else by the number of blocks.
+    """
     slices = 16
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = AttentionModel({n: x.copy() for n, x in shared.value.weights.items()}, shared.value.chances)
-        squares, seen = own.no_squares(), 0
+        squares, seen, times = own.no_squares(), 0, np.zeros(tokenizer.size, np.int64)
         for batch in source:
             texts = tokenizer.ids(batch.column(0).to_pylist())
             for first, end in runs(texts):
                 inputs, targets, _ = windows(texts[first:end], tokenizer.start)
                 own.train(inputs, targets, squares)
                 seen += len(inputs)
+                times += np.bincount(inputs.ravel(), minlength=len(times))
         if seen:
-            parts = np.array_split(np.concatenate([x.ravel() for x in own.weights.values()]), slices)
-            yield pa.RecordBatch.from_pydict({"slice": np.arange(slices), "seen": np.full(slices, seen), "part": [p.tobytes() for p in parts]})
+            rows = np.concatenate([x.reshape(-1, WIDTH) for x in own.weights.values()])
+            times = np.append(times, np.full(len(rows) - len(times), seen))
+            yield pa.RecordBatch.from_pydict({"slice": np.arange(slices), "times": [x.tobytes() for x in np.array_split(times, slices)], "part": [x.tobytes() for x in np.array_split(rows, slices)]})
 
     def mean(key: tuple, found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, seen = 0.0, 0
         for batch in found:
-            for n, part in zip(batch.column("seen").to_pylist(), batch.column("part").to_pylist(), strict=True):
-                total, seen = total + np.frombuffer(part, np.float32) * float(n), seen + n
-        yield pa.RecordBatch.from_pydict({"slice": [key[0].as_py()], "seen": [seen], "part": [(total / seen).astype(np.float32).tobytes()]})
-
-    schema = "slice long, seen long, part binary"
+            for n, part in zip(batch.column("times").to_pylist(), batch.column("part").to_pylist(), strict=True):
+                n, part = np.frombuffer(n, np.int64), np.frombuffer(part, np.float32).reshape(-1, WIDTH)
+                total, seen = total + part * n[:, None].astype(float), seen + n
+        # what no task has seen is the same in all of them
+        mean = np.where(seen[:, None] > 0, total / np.maximum(seen, 1)[:, None], part)
+        yield pa.RecordBatch.from_pydict({"slice": [key[0].as_py()], "times": [seen.tobytes()], "part": [mean.astype(np.float32).tobytes()]})
+
+    schema = "slice long, times binary, part binary"
     rows = sorted(docs.select("ids").mapInArrow(batches, schema).groupBy("slice").applyInArrow(mean, schema).collect())
     if not rows:
         return model

@@ -60,6 +60,19 @@ def test_every_block_is_learnt_from(spark):
     assert set(np.flatnonzero(changed)) >= {int(i) for t in texts for i in t[:-1]}
 
 
+def test_rare_ids_keep_what_one_task_learnt(spark):
+    tokenizer = lm_scoring.Tokenizer("", 101, 99, 100)
+    start = AttentionModel(initial_weights(101), digit_chances(np.ones(101)))
+    start.weights["output"] += 0.1
+    start.weights["output"][:, ::2] -= 0.2
+    rare, common = (bytearray(np.array(x).astype(tokenizer.kind).tobytes()) for x in ([7, 8] * 20, [1, 2] * 20))
+    one_a_task = lambda rows: spark.createDataFrame(spark.sparkContext.parallelize([(x,) for x in rows], len(rows)), "ids binary")
+    alone, among = (lm_scoring.averaged(one_a_task(rows), start, tokenizer) for rows in ([rare], [rare] + [common] * 3))
+    assert (alone.weights["embedding"][7] != start.weights["embedding"][7]).any()
+    assert np.allclose(among.weights["embedding"][7], alone.weights["embedding"][7], atol=1e-6)
+    assert (among.weights["embedding"][50] == start.weights["embedding"][50]).all()
+
+
 def test_odd_rows(spark):
     from pyspark.sql import functions as F
 
