@@ -1,11 +1,10 @@
 """Remove byte strings that occur more than once in a corpus.
 
-Suffixes are sorted only as deep as the threshold, by digits. The first digit
-of a window of ``size`` bytes is its smallest gram (by hash) of ``GRAM`` bytes,
-its anchor; equal windows have equal anchors at equal places. Anchors that
-occur once drop out, which leaves few suffixes for the second pass. That pass
-sorts the windows around each anchor by all their bytes: equal neighbours are
-exactly the repeated windows. All repeated windows of one anchor contain it, so
+Each window of ``size`` bytes has an anchor: its smallest gram (by hash) of
+``GRAM`` bytes; equal windows have equal anchors at equal places. Anchors that
+occur once drop out, which leaves few windows for the second pass. That pass
+matches the windows around each anchor by a 64-bit hash of all their bytes:
+equal hashes count as repeated windows. All repeated windows of one anchor contain it, so
 together they are one span, and each text loses the union of its spans.
 """
 
