@@ -1,7 +1,8 @@
 """The corpus operators applied to whole tables, with production parameters.
 
 Each function takes a session and the folder that holds ``documents``,
-``pages`` and ``labels``, and returns one row per document, page or piece.
+``pages``, ``labels`` and ``embeddings``, and returns one row per document,
+page, piece or vector.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerflow.llm import exact_dedup, html_text, lm_scoring, near_duplicates, packing, pieces, quality_classifier, quality_rules, repeated_spans, secret_scan
+from layerflow.llm import centroids, cross_alignment, exact_dedup, html_text, lm_scoring, near_duplicates, packing, pieces, quality_classifier, quality_rules, repeated_spans, secret_scan, token_counts
 from layerflow.llm.common import identified_texts, table
 
 
@@ -73,3 +74,19 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokenizer = lm_scoring.Tokenizer(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", size=49408, start=49406, end=49407)
     scored = lm_scoring.score(table(spark, tables_dir, "documents"), ~held_out, tokenizer)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def text_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many bytes and tokens each document has, and whether it exceeds a context of 1024 tokens."""
+    return token_counts.counted(table(spark, tables_dir, "documents"), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", limit=1024)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece tokenizer correspond in each document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return cross_alignment.cross_aligned(table(spark, tables_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The embeddings grouped around 16 centroids."""
+    return centroids.cluster(table(spark, tables_dir, "embeddings"))
