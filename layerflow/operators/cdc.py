@@ -11,11 +11,19 @@ partial row per task instead of a single task sorting all its rows.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from layerflow.functions.changes import parse_day_first
+from layerflow.sources.files import ARRIVAL
+
+SEQUENCE, DELETED, ALONE = "_sequence", "_deleted", "_alone"
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
@@ -38,15 +46,61 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return state.where(~F.col("_deleted")).drop("_deleted", "_order")
 
 
-def apply_config(df: DataFrame, config: Mapping) -> DataFrame:
-    """Apply a flow's CDC settings: keys, sequence_by (with optional sequence_format), delete_when."""
-    keys = list(config["keys"])
-    seq = F.col(config["sequence_by"])
-    if config.get("sequence_format"):
-        seq = F.try_to_timestamp(seq.cast("string"), F.lit(config["sequence_format"]))
-    delete = F.expr(config["delete_when"]) if config.get("delete_when") else None
-    present = seq.isNotNull()
-    for k in keys:
-        present = present & F.col(k).isNotNull()
-    valid = df.where(present)
-    return latest_per_key(valid, keys, [seq], delete)
+@dataclass(frozen=True)
+class ChangeRules:
+    """How a flow's changes apply: which columns are the key, what orders them, which records are deletes."""
+
+    keys: tuple[str, ...]
+    sequence_by: str
+    sequence_format: str | None = None
+    delete_when: str | None = None
+
+    @classmethod
+    def parse(cls, config: str | Mapping) -> ChangeRules:
+        """From a control entry's settings, as JSON text or parsed."""
+        found = json.loads(config) if isinstance(config, str) else dict(config)
+        return cls(tuple(found["keys"]), found["sequence_by"], found.get("sequence_format"), found.get("delete_when"))
+
+    def ranked(self, records: DataFrame) -> DataFrame:
+        """Add what decides between records of a key: ``_sequence`` and ``_deleted``, and ``_alone``.
+
+        A sequence that is null or does not fit its format is older than any
+        other. A record without a whole key is no version of anything: ``_alone``
+        holds its arrival, so that it competes with no other record.
+        """
+        sequence = F.col(quoted(self.sequence_by))
+        if self.sequence_format:
+            sequence = parse_day_first(sequence.cast("string"), self.sequence_format)
+        lacks_key = reduce(or_, (F.col(quoted(key)).isNull() for key in self.keys))
+        deleted = F.coalesce(F.expr(self.delete_when), F.lit(False)) if self.delete_when else F.lit(False)
+        return records.withColumns({
+            SEQUENCE: sequence, DELETED: deleted & ~lacks_key, ALONE: F.when(lacks_key, F.col(ARRIVAL)),
+        })
+
+    def latest(self, ranked: DataFrame) -> DataFrame:
+        """The last record of each key by sequence, then by arrival; deletes are kept and marked ``_deleted``.
+
+        This is a maximum, so it may be applied to parts and again to their
+        results, in any order and with repeats. It combines map-side: a key with
+        a third of all records costs one row a task.
+        """
+        names = {key: f"_key{i}" for i, key in enumerate(self.keys)}
+        keyed = ranked.select(*(F.col(quoted(key)).alias(name) for key, name in names.items()), ALONE,
+                              F.struct(*(F.col(quoted(c)) for c in ranked.columns)).alias("_record"))
+        order = F.struct(F.col(f"_record.{SEQUENCE}"), F.col(f"_record.{ARRIVAL}"))
+        return keyed.groupBy(*names.values(), ALONE).agg(F.max_by("_record", order).alias("_record")).select("_record.*")
+
+
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def apply_config(records: DataFrame, config: str | Mapping) -> DataFrame:
+    """The current state of ``records`` by a control entry's settings: the last record of each key, unless a delete.
+
+    Records without a whole key all stay. Equal sequences are settled by
+    ``_arrival``; records that carry none count in the order they are read.
+    """
+    rules = ChangeRules.parse(config)
+    placed = records if ARRIVAL in records.columns else records.withColumn(ARRIVAL, F.monotonically_increasing_id())
+    return rules.latest(rules.ranked(placed)).where(~F.col(DELETED)).select(*(quoted(c) for c in records.columns))

@@ -82,6 +82,14 @@ def failed_rules(rules: Mapping[str, Mapping[str, str]], action: str = "drop") -
     return F.array_compact(F.array(*[F.when(~passes(p), F.lit(n)) for n, p in names]))
 
 
+def counted_failures(df: DataFrame, rules: Mapping[str, Mapping[str, str]]) -> dict[str, int]:
+    """Records that fail each rule, in one pass; raise :class:`ExpectationFailed` if a ``fail`` rule has any."""
+    counts = failure_counts(df, rules).collect()
+    if failed := sorted(row["rule"] for row in counts if row["action"] == "fail" and row["failed"]):
+        raise ExpectationFailed(f"fail rules matched: {failed}")
+    return {row["rule"]: row["failed"] for row in counts}
+
+
 def check_fail_rules(df: DataFrame, rules: Mapping[str, Mapping[str, str]]) -> None:
     """Raise :class:`ExpectationFailed` when any row fails a ``fail`` rule."""
     fail = rules.get("fail") or {}

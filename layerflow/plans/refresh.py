@@ -10,11 +10,10 @@ concurrent Spark jobs; each write is itself a parallel job.
 
 from __future__ import annotations
 
-import json
 import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from layerflow.operators import cdc, quality
 from layerflow.plans import control as C
 from layerflow.sinks.tables import publish, schema_ddl_of, write_dataset
-from layerflow.sources.files import has_data_files, read_source
+from layerflow.sources.files import ARRIVAL, has_data_files, read_source
 
 
 @dataclass(frozen=True)
@@ -51,6 +50,9 @@ class FlowResult:
     status: str
     quarantined: int | None = None
     error: str | None = None
+    quarantine_table: tuple[str, str] | None = None
+    failures: dict[str, int] | None = None
+    """Records that failed each quality rule, those of ``warn`` rules included."""
 
 
 class RefreshError(RuntimeError):
@@ -71,7 +73,11 @@ def _under(path: str, root: str) -> bool:
 
 
 def run_flow(spark: SparkSession, spec: Row, features: Features = Features()) -> FlowResult:
-    """Run one flow spec: read, optional quality and CDC stages, overwrite, publish."""
+    """Run one flow spec: read, optional quality and CDC stages, overwrite, publish.
+
+    Records that fail a ``drop`` rule go to the flow's quarantine table if the
+    spec names all of it, and are left out otherwise.
+    """
     src, tgt = spec["source_path"], spec["target_path"]
     base = dict(
         layer=spec["layer"], data_flow_id=spec["data_flow_id"], database=spec["target_database"],
@@ -86,26 +92,24 @@ def run_flow(spark: SparkSession, spec: Row, features: Features = Features()) ->
     if not has_data_files(spark, src, options):
         return FlowResult(row_count=None, status="skipped", **base)
     schema = spec["source_schema"] if features.declared_schema else None
-    df = read_source(spark, spec["source_format"], src, options, schema)
-    quarantined = None
+    df = read_source(spark, spec["source_format"], src, options, schema, arrival=features.cdc)
     if features.expectations and spec["dq_expectations"]:
         rules = quality.parse_expectations(spec["dq_expectations"])
-        quality.check_fail_rules(df, rules)
-        if spec["quarantine_table"] and spec["quarantine_path"]:
-            kept, bad = quality.split_quarantine(df, rules)
-            qparts = list(spec["quarantine_partitions"] or [])
-            quarantined = write_dataset(bad, spec["quarantine_path"], partition_by=qparts)
-            publish(spark, spec["quarantine_database"] or spec["target_database"], spec["quarantine_table"],
-                    spec["quarantine_path"], qparts, schema_ddl_of(bad, qparts) if qparts else None)
-            df = kept
-        else:
-            df = quality.drop_failing(df, rules)
+        base["failures"] = quality.counted_failures(df, rules)
+        df, bad = quality.split_quarantine(df, rules)
+        name = spec["quarantine_database"], spec["quarantine_table"]
+        if all(name) and spec["quarantine_path"]:
+            parts = list(spec["quarantine_partitions"] or [])
+            base["quarantined"] = write_dataset(bad.drop(ARRIVAL), spec["quarantine_path"], partition_by=parts)
+            publish(spark, *name, spec["quarantine_path"], parts, schema_ddl_of(bad.drop(ARRIVAL), parts))
+            base["quarantine_table"] = name
     if features.cdc and spec["cdc_apply_changes"]:
-        df = cdc.apply_config(df, json.loads(spec["cdc_apply_changes"]))
+        df = cdc.apply_config(df, spec["cdc_apply_changes"])
     parts = list(spec["partition_columns"] or []) if features.partitions else []
-    rows = write_dataset(df, tgt, partition_by=parts, options=dict(spec["writer_options"] or {}))
-    publish(spark, spec["target_database"], spec["target_table"], tgt, parts, schema_ddl_of(df, parts))
-    return FlowResult(row_count=rows, status="loaded", quarantined=quarantined, **base)
+    # A raw table's files keep the arrival of its records for the next layer; the table does not show it.
+    rows = write_dataset(df if spec["layer"] == "raw" else df.drop(ARRIVAL), tgt, partition_by=parts, options=dict(spec["writer_options"] or {}))
+    publish(spark, spec["target_database"], spec["target_table"], tgt, parts, schema_ddl_of(df.drop(ARRIVAL), parts))
+    return FlowResult(row_count=rows, status="loaded", **base)
 
 
 def plan_levels(specs: DataFrame) -> list[list[Row]]:
@@ -134,7 +138,9 @@ def refresh(
 
     The group filter is applied to the control rows before any source is
     read; a null group never matches. The first failing flow stops the
-    refresh: no new flow starts and :class:`RefreshError` is raised.
+    refresh: no new flow starts and :class:`RefreshError` is raised. A flow
+    whose records break a ``fail`` rule is no such failure: it publishes nothing
+    and is reported as ``rejected``, as are the flows that read its target.
     """
     if group is not None:
         specs = specs.where(F.col("data_flow_group") == F.lit(group))
@@ -145,8 +151,15 @@ def refresh(
     def one(spec: Row) -> None:
         if failure:
             return
+        rejected = FlowResult(spec["layer"], spec["data_flow_id"], spec["target_database"], spec["target_table"],
+                              spec["target_path"], None, "rejected")
         try:
-            res = run_flow(spark, spec, features)
+            if any(r.status == "rejected" and _under(spec["source_path"] or "", r.location) for r in list(results)):
+                res = replace(rejected, error="its source was rejected")
+            else:
+                res = run_flow(spark, spec, features)
+        except quality.ExpectationFailed as exc:
+            res = replace(rejected, error=str(exc))
         except BaseException as exc:
             with lock:
                 failure.append((spec, exc))

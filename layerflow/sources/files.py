@@ -44,6 +44,23 @@ CSV_READ_OPTIONS = ("header", "inferSchema", "mode", "multiLine", "maxColumns",
 
 CORRUPT = "_corrupt_record"
 
+#: When a record arrived: its file's time and path, then its place there. Records of one read all differ in it.
+ARRIVAL = "_arrival"
+
+
+def arrival(modified: str = "_metadata.file_modification_time", path: str = "_metadata.file_path",
+            block_start: str = "_metadata.file_block_start", pos: str | None = None) -> Column:
+    """The ``_arrival`` of each record: from the metadata of a file read, or from columns that hold it."""
+    return F.struct(
+        F.col(modified).alias("modified_at"), F.col(path).alias("path"), F.col(block_start).alias("block_start"),
+        (F.col(pos) if pos else F.monotonically_increasing_id()).alias("pos"),
+    ).alias(ARRIVAL)
+
+
+def with_arrival(files: DataFrame) -> DataFrame:
+    """Add ``_arrival`` to a DataFrame that reads files directly, unless the files hold it already."""
+    return files if ARRIVAL in files.columns else files.select("*", arrival())
+
 
 def _file_opts(options: Mapping[str, str] | None) -> dict[str, str]:
     opts = {k: v for k, v in (options or {}).items() if k in FILE_OPTIONS}
@@ -220,7 +237,7 @@ def first_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_csv_files(spark: SparkSession, path: str, options: Mapping[str, str] | None = None,
-                   keep_file: bool = False) -> DataFrame:
+                   keep: Sequence[str] = ()) -> DataFrame:
     """Read CSV files whose columns are matched by each file's own header names.
 
     Line 1 of a file is its header, unless ``header`` is given as false; each
@@ -229,26 +246,28 @@ def read_csv_files(spark: SparkSession, path: str, options: Mapping[str, str] |
     the union of all headers in order of first appearance. With ``multiLine``
     a quoted value may hold line feeds, and a file is read by one task; give
     ``lineSep`` too if other line breaks inside values must stay as they are.
-    Options that are not understood raise an error.
+    Options that are not understood raise an error. ``keep`` names columns of
+    the lines to carry along: ``file_path`` or ``_arrival``.
     """
     unknown = set(options or {}) - {*FILE_OPTIONS, *CSV_PARSE_OPTIONS, *CSV_READ_OPTIONS}
     if unknown or (options or {}).get("mode", "PERMISSIVE").upper() != "PERMISSIVE":
         raise ValueError(f"unsupported CSV reader options: {', '.join(sorted(unknown)) or 'mode'}")
     if _is_true(options, "multiLine"):
-        return read_multiline_csv(spark, path, options, keep_file)
+        return read_multiline_csv(spark, path, options, keep)
     if "lineSep" in (options or {}):
         raise ValueError("lineSep needs multiLine; otherwise lines end at any line break")
-    return csv_records_from_lines(read_lines(spark, path, options), options, keep_file=keep_file)
+    return csv_records_from_lines(read_lines(spark, path, options), options, keep)
 
 
-def csv_records_from_lines(lines: DataFrame, options: Mapping[str, str] | None = None, keep_file: bool = False,
+def csv_records_from_lines(lines: DataFrame, options: Mapping[str, str] | None = None, keep: Sequence[str] = (),
                            columns: Sequence[str] | None = None) -> DataFrame:
     """CSV records from lines in :func:`read_lines` layout, matched by each file's header.
 
     With ``columns`` the output has exactly those columns (a supplied schema);
     otherwise the union of all headers in order of first appearance.
     """
-    keep = ["file_path"] if keep_file else []
+    if ARRIVAL in keep:
+        lines = lines.select("*", arrival("file_modified", "file_path", "block_start", "pos"))
     if not _is_true(options, "header", "true"):
         body = lines.where(~is_blank(F.col("line")))
         width = len(columns) if columns is not None else csv_width(body, "line", options)
@@ -272,7 +291,7 @@ def _is_true(options: Mapping[str, str] | None, name: str, default: str = "false
     return (options or {}).get(name, default).lower() == "true"
 
 
-def read_multiline_csv(spark: SparkSession, path: str, options: Mapping[str, str], keep_file: bool = False) -> DataFrame:
+def read_multiline_csv(spark: SparkSession, path: str, options: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
     """CSV records whose quoted values may hold line feeds, matched by each file's header (itself one line)."""
     width = csv_width(first_lines(read_lines(spark, path, options)), "header_line", options)
     reader = spark.read.options(**_file_opts(options), **csv_parse_options(options)).options(header="false", multiLine="true")
@@ -283,8 +302,8 @@ def read_multiline_csv(spark: SparkSession, path: str, options: Mapping[str, str
         F.col("_metadata.file_modification_time").alias("file_modified"),
         F.monotonically_increasing_id().alias("pos"),
         F.array(*(f"c{i}" for i in range(width))).alias("fields"),
+        arrival(),
     )
-    keep = ["file_path"] if keep_file else []
     if not _is_true(options, "header", "true"):
         return rows.select(*keep, *(F.col("fields")[i].alias(f"_c{i}") for i in range(width)))
     first = rows.groupBy("file_path").agg(
@@ -361,7 +380,7 @@ def read_json_files(spark: SparkSession, path: str, options: Mapping[str, str] |
     return df
 
 
-def read_parquet_files(spark: SparkSession, path: str, options: Mapping[str, str] | None = None,
+def read_parquet_files(spark: SparkSession, path: str | list[str], options: Mapping[str, str] | None = None,
                        schema: T.StructType | None = None) -> DataFrame:
     """Read Parquet files with their own schema; nested columns and types unchanged.
 
@@ -370,6 +389,8 @@ def read_parquet_files(spark: SparkSession, path: str, options: Mapping[str, str
     undeclared ones are dropped.
     """
     opts = {**(options or {}), **_file_opts(options)}
+    if not isinstance(path, str):
+        return (spark.read.schema(schema) if schema else spark.read).options(**opts).parquet(*path)
     if schema is not None:
         return spark.read.schema(schema).options(**opts).parquet(path)
     files = spark.read.options(**opts).parquet(path)
@@ -392,7 +413,8 @@ def schema_from_json(text: str | None) -> T.StructType | None:
     return T.StructType.fromJson(json.loads(text))
 
 
-def read_csv_with_schema(spark: SparkSession, path: str, options: Mapping[str, str] | None, schema: T.StructType) -> DataFrame:
+def read_csv_with_schema(spark: SparkSession, path: str, options: Mapping[str, str] | None, schema: T.StructType,
+                         keep: Sequence[str] = ()) -> DataFrame:
     """Read CSV files with declared columns and types; nothing is inferred.
 
     Files without a header (``header=false``) give their fields by position,
@@ -401,31 +423,33 @@ def read_csv_with_schema(spark: SparkSession, path: str, options: Mapping[str, s
     does not fit its type is null.
     """
     if not _is_true(options, "header", "true"):
-        return spark.read.schema(schema).options(**{**(options or {}), **_file_opts(options)}).csv(path)
-    rows = read_csv_files(spark, path, options)
+        files = spark.read.schema(schema).options(**{**(options or {}), **_file_opts(options)}).csv(path)
+        return with_arrival(files) if ARRIVAL in keep else files
+    rows = read_csv_files(spark, path, options, keep)
     value = lambda f: F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in rows.columns else F.lit(None).cast(f.dataType)
-    return rows.select(*(value(f).alias(f.name) for f in schema.fields))
+    return rows.select(*keep, *(value(f).alias(f.name) for f in schema.fields))
 
 
-def read_source(spark: SparkSession, fmt: str, path: str, options: Mapping[str, str] | None = None,
-                schema: str | None = None) -> DataFrame:
-    """Read a flow's source by format (csv, json or parquet, any case)."""
+def read_source(spark: SparkSession, fmt: str, path: str | list[str], options: Mapping[str, str] | None = None,
+                schema: str | None = None, arrival: bool = False) -> DataFrame:
+    """Read a flow's source by format (csv, json or parquet, any case); ``arrival`` adds ``_arrival``."""
     kind = (fmt or "").lower()
     opts = dict(options or {})
     declared = schema_from_json(schema)
+    keep = [ARRIVAL] if arrival else []
     if kind == "csv":
         if declared is not None:
-            return read_csv_with_schema(spark, path, opts, declared)
-        df = read_csv_files(spark, path, opts)
+            return read_csv_with_schema(spark, path, opts, declared, keep)
+        df = read_csv_files(spark, path, opts, keep)
         if opts.get("inferSchema", "false").lower() == "true":
-            types = {r["column_name"]: r["data_type"] for r in infer_text_types(df, df.columns).collect()}
+            values = [c for c in df.columns if c not in keep]
+            types = {r["column_name"]: r["data_type"] for r in infer_text_types(df, values).collect()}
             df = apply_text_types(df, types)
         return df
-    if kind == "json":
-        return read_json_files(spark, path, opts, declared)
-    if kind == "parquet":
-        return read_parquet_files(spark, path, opts, declared)
-    raise ValueError(f"unsupported source format {fmt!r}")
+    if kind not in ("json", "parquet"):
+        raise ValueError(f"unsupported source format {fmt!r}")
+    df = (read_json_files if kind == "json" else read_parquet_files)(spark, path, opts, declared)
+    return with_arrival(df) if arrival else df
 
 
 def number_lines(lines: DataFrame) -> DataFrame:

@@ -86,3 +86,21 @@ def test_flow_cdc_settings_apply_to_raw_records(spark):
               "delete_when": "upper(trim(operation)) = 'DELETE'"}
     got = [(r["id"], r["firstname"]) for r in apply_config(df, config).collect()]
     assert got == [("b", "y")]
+
+
+def test_ties_null_keys_and_invalid_sequences(spark):
+    from layerflow.operators.cdc import apply_config
+
+    # Made-up change records: the last number is when each one arrived.
+    rows = [
+        ("a", "01-01-2026 10:00:00", "first", "INSERT", 1), ("a", "01-01-2026 10:00:00", "second", "UPDATE", 2),
+        ("b", "31-02-2026 10:00:00", "never", "DELETE", 9), ("b", "01-01-2020 10:00:00", "old", "INSERT", 3),
+        ("c", None, "no date", "INSERT", 4), ("c", "soon", "later without a date", "UPDATE", 5),
+        (None, "01-01-2026 10:00:00", "x", "DELETE", 6), (None, "01-01-2026 10:00:00", "x", "DELETE", 7),
+        ("A", "01-01-2026 10:00:00", "gone", "DELETE", 8),
+    ]
+    df = spark.createDataFrame(rows, "id string, operation_date string, note string, operation string, _arrival int").repartition(3)
+    config = {"keys": ["id"], "sequence_by": "operation_date", "sequence_format": "dd-MM-yyyy HH:mm:ss", "delete_when": "operation = 'DELETE'"}
+    found = sorted((r["id"] or "", r["note"]) for r in apply_config(df, config).collect())
+    assert found == [("", "x"), ("", "x"), ("a", "second"), ("b", "old"), ("c", "later without a date")]
+    assert apply_config(df.limit(0), config).count() == 0

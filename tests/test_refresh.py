@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from layerflow.operators.reconcile import fingerprint, multiset_diff
 from layerflow.plans import pipeline
 from layerflow.plans.onboard import ControlTables, onboard
-from layerflow.plans.refresh import RefreshError, published, refresh
+from layerflow.plans.refresh import Features, RefreshError, published, refresh
 from layerflow.sinks.tables import read_table
 
 
@@ -93,3 +93,34 @@ def test_failing_flow_stops_the_refresh(setup):
         "source_format", F.when(F.col("data_flow_id") == "2", F.lit("xml")).otherwise(F.col("source_format")))
     with pytest.raises(RefreshError):
         refresh(spark, specs, max_parallel=1)
+
+
+def test_rules_of_both_layers_quarantine_and_rejected_flows(spark, tmp):
+    """A tie in the first layer's table is settled by arrival, which its files keep but the table hides."""
+    land = f"{tmp}/landing"
+    write(f"{land}/a/1.json", '{"id": "1", "at": "5", "v": "old", "kind": "x"}\n{"at": "1", "v": "no id", "kind": ""}\n{"id": "bad", "at": "1", "v": "-", "kind": "y"}')
+    write(f"{land}/a/2.json", '{"id": "1", "at": "5", "v": "new", "kind": "x"}')
+    os.utime(f"{land}/a/1.json", (1000, 1000))
+    write(f"{land}/b/1.json", '{"id": null, "at": "1"}')
+    rules = {"drop": {"good_id": "id IS NULL OR id <> 'bad'"}, "warn": {"has_id": "id IS NOT NULL"}}
+    quarantine = {"raw_quarantine_database_dev": "rules_bad", "raw_quarantine_table": "t1", "raw_quarantine_table_path_dev": f"{tmp}/bad/1"}
+    entries = [
+        flow("1", "json", "G", f"{land}/a", raw_dq_expectations_dev=json.dumps(rules), raw_partition_columns="kind", intg_partition_columns="kind",
+             intg_cdc_apply_changes=json.dumps({"keys": ["id"], "sequence_by": "at"}), **quarantine),
+        flow("2", "json", "G", f"{land}/b", raw_dq_expectations_dev=json.dumps({"fail": {"id": "id IS NOT NULL"}})),
+    ]
+    for entry in entries:
+        entry["raw_database_dev"], entry["intg_database_dev"] = "rules_raw", "rules_intg"
+    write(f"{tmp}/rules.json", json.dumps(entries))
+    pv = spark.createDataFrame([("dev", "lake", f"{tmp}/lake")], "env string, var_name string, var_value string")
+    specs = onboard(spark, f"{tmp}/rules.json", "dev", pv, ControlTables("rules_ctl", "raw", f"{tmp}/ctl/raw", "intg", f"{tmp}/ctl/intg"))
+    results = refresh(spark, specs, features=Features(partitions=True, expectations=True, cdc=True))
+    status = {(r.layer, r.data_flow_id): r.status for r in results}
+    assert status == {("raw", "1"): "loaded", ("intg", "1"): "loaded", ("raw", "2"): "rejected", ("intg", "2"): "rejected"}
+    assert next(r.failures for r in results if r.failures) == {"good_id": 1, "has_id": 1}
+    raw, intg = read_table(spark, "rules_raw", "t1"), read_table(spark, "rules_intg", "t1")
+    assert sorted(raw.columns) == sorted(intg.columns) == ["_corrupt_record", "at", "id", "kind", "v"]
+    assert raw.count() == 3 and {(r["v"], r["kind"]) for r in intg.collect()} == {("new", "x"), ("no id", None)}
+    assert [r["failed_rules"] for r in read_table(spark, "rules_bad", "t1").collect()] == [["good_id"]]
+    counts = {(r["layer"], r["row_count"], r["filled_values"]) for r in pipeline.filled_values(spark, results).collect()}
+    assert counts == {("raw", 3, 10), ("intg", 2, 6), ("quarantine", 1, 4)}
