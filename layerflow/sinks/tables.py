@@ -81,6 +81,7 @@ def publish(
     path: str,
     partition_by: Sequence[str] = (),
     schema_ddl: str | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> str:
     """Register ``database.table`` as an external Parquet table over ``path``.
 
@@ -88,7 +89,7 @@ def publish(
     publishing twice is harmless and a new schema or location takes effect.
     A partitioned table is declared with its schema and partition list and
     then has its partitions recovered, so it is not read as empty and its
-    partition values keep their text.
+    partition values keep their text. ``options`` apply whenever the table is read.
     """
     create_database(spark, database)
     unpublish(spark, database, table)
@@ -103,7 +104,9 @@ def publish(
         )
         spark.catalog.recoverPartitions(ident)
     elif schema_ddl is not None:
-        spark.sql(f"CREATE TABLE {ident} ({schema_ddl}) USING parquet LOCATION {quote_string(path)}")
+        listed = ", ".join(f"{quote_string(k)} {quote_string(v)}" for k, v in (options or {}).items())
+        chosen = f"OPTIONS ({listed}) " if listed else ""
+        spark.sql(f"CREATE TABLE {ident} ({schema_ddl}) USING parquet {chosen}LOCATION {quote_string(path)}")
     else:
         spark.catalog.createTable(ident, path=path, source="parquet")
     return f"{database}.{table}"
