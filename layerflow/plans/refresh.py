@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from layerflow.operators import cdc, quality
 from layerflow.plans import control as C
-from layerflow.sinks.tables import publish, schema_ddl_of, write_dataset
+from layerflow.sinks.tables import publish, recover_table, schema_ddl_of, write_dataset
 from layerflow.sources.files import ARRIVAL, has_data_files, read_source
 
 
@@ -100,15 +100,18 @@ def run_flow(spark: SparkSession, spec: Row, features: Features = Features()) ->
         name = spec["quarantine_database"], spec["quarantine_table"]
         if all(name) and spec["quarantine_path"]:
             parts = list(spec["quarantine_partitions"] or [])
-            base["quarantined"] = write_dataset(bad.drop(ARRIVAL), spec["quarantine_path"], partition_by=parts)
-            publish(spark, *name, spec["quarantine_path"], parts, schema_ddl_of(bad.drop(ARRIVAL), parts))
+            columns = schema_ddl_of(bad.drop(ARRIVAL), parts)
+            base["quarantined"] = write_dataset(bad.drop(ARRIVAL), spec["quarantine_path"], partition_by=parts, table_schema=columns)
+            publish(spark, *name, spec["quarantine_path"], parts, columns)
             base["quarantine_table"] = name
     if features.cdc and spec["cdc_apply_changes"]:
         df = cdc.apply_config(df, spec["cdc_apply_changes"])
     parts = list(spec["partition_columns"] or []) if features.partitions else []
     # A raw table's files keep the arrival of its records for the next layer; the table does not show it.
-    rows = write_dataset(df if spec["layer"] == "raw" else df.drop(ARRIVAL), tgt, partition_by=parts, options=dict(spec["writer_options"] or {}))
-    publish(spark, spec["target_database"], spec["target_table"], tgt, parts, schema_ddl_of(df.drop(ARRIVAL), parts))
+    columns = schema_ddl_of(df.drop(ARRIVAL), parts)
+    rows = write_dataset(df if spec["layer"] == "raw" else df.drop(ARRIVAL), tgt, partition_by=parts,
+                         options=dict(spec["writer_options"] or {}), table_schema=columns)
+    publish(spark, spec["target_database"], spec["target_table"], tgt, parts, columns)
     return FlowResult(row_count=rows, status="loaded", **base)
 
 
@@ -188,6 +191,26 @@ def refresh(
     return results
 
 
+def recover(spark: SparkSession, specs: DataFrame, max_parallel: int = 8) -> list[tuple[str, str]]:
+    """Make every table of ``specs`` whole after a refresh that stopped anywhere; return the tables found.
+
+    No source is read: each table shows its content of before or after the
+    stopped write. Running it again changes nothing.
+    """
+    places = {
+        tuple(place)
+        for spec in specs.collect()
+        for place in (
+            (spec["target_database"], spec["target_table"], spec["target_path"]),
+            (spec["quarantine_database"], spec["quarantine_table"], spec["quarantine_path"]),
+        )
+        if all(place)
+    }
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        found = pool.map(lambda place: recover_table(spark, *place), sorted(places))
+        return [place[:2] for place, is_there in zip(sorted(places), found, strict=True) if is_there]
+
+
 def published(results: Iterable[FlowResult]) -> list[FlowResult]:
     return [r for r in results if r.status == "loaded"]
 

@@ -4,10 +4,15 @@ A layer table is a Parquet directory plus an external catalog entry. Writes
 replace the whole directory; publication (re)creates the catalog entry over
 it, so a changed schema or location takes effect. Dropping an external table
 never removes its files.
+
+A new version of a directory is written to a spare one beside it, and the two
+change places once it is whole. A job that stops at any point leaves the old or
+the new version; ``settle`` ends a change of places that was cut short.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -37,6 +42,7 @@ def write_dataset(
     partition_by: Sequence[str] = (),
     options: Mapping[str, str] | None = None,
     mode: str = "overwrite",
+    table_schema: str | None = None,
 ) -> int:
     """Write ``df`` to ``path``, replacing the directory, and return the rows written.
 
@@ -44,6 +50,8 @@ def write_dataset(
     so no second scan is needed. With ``partition_by`` the data is first
     rebalanced on those columns (a hint that adaptive execution turns into
     evenly sized output files), then written one folder per value.
+    ``table_schema``, the columns for CREATE TABLE, is kept with the data, so
+    that ``recover_table`` can register the table.
     """
     if fmt.lower() not in SUPPORTED_TARGETS:
         raise ValueError(f"unsupported target format {fmt!r}; targets are Parquet")
@@ -55,14 +63,96 @@ def write_dataset(
         writer = writer.options(**dict(options))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    spark = df.sparkSession
+    if mode == "overwrite":
+        settle(spark, path)
+        writer.save(spare_of(path))
+        if table_schema:
+            described = json.dumps({"schema": table_schema, "partition_by": list(partition_by)})
+            _write_text(spark, f"{spare_of(path)}/{DESCRIPTION}", described)
+        change_places(spark, path)
+    else:
+        writer.save(path)
     try:
         return int(obs.get.get("rows", 0))
     except Exception:
         # Adaptive execution may replace an empty input by an empty relation,
         # dropping the metrics node; the written files then hold no rows or are
         # counted from their footers.
-        return df.sparkSession.read.format(fmt.lower()).load(path).count()
+        return spark.read.format(fmt.lower()).load(path).count()
+
+
+#: In a table's folder: the schema and partitions to register it with, for a recovery.
+DESCRIPTION = "_table.json"
+
+
+def spare_of(path: str) -> str:
+    """The folder beside ``path`` that its next version is written to; readers of the parent folder pass over it."""
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    return f"{parent}/_{name}.spare"
+
+
+def _paths(spark: SparkSession, path: str):
+    """The file system and the places of the current, the next and the previous version."""
+    new = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    spare = spare_of(path)
+    target = new(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target, new(spare), new(spare[: -len("spare")] + "last")
+
+
+def rename(fs, source, target) -> None:
+    if not fs.rename(source, target):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def change_places(spark: SparkSession, path: str) -> None:
+    """Put the version that was written to the spare folder in place, and empty the previous one."""
+    fs, target, spare, last = _paths(spark, path)
+    if fs.exists(target):
+        rename(fs, target, last)
+    rename(fs, spare, target)
+    spark.catalog.refreshByPath(path)
+    settle(spark, path)
+
+
+def settle(spark: SparkSession, path: str) -> None:
+    """End a change of places that stopped part way; leave nothing of a version that is not in place.
+
+    A previous version that stands aside tells that the next one is whole.
+    """
+    fs, target, spare, last = _paths(spark, path)
+    if fs.exists(last):
+        if not fs.exists(target):
+            rename(fs, spare, target)
+            spark.catalog.refreshByPath(path)
+        rename(fs, last, spare)
+    if fs.exists(spare) and fs.getContentSummary(spare).getLength():
+        # An overwriting write without rows, as every removal of data here.
+        spark.createDataFrame([], "value string").write.mode("overwrite").text(spare_of(path))
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    stream = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
+def recover_table(spark: SparkSession, database: str, table: str, path: str) -> bool:
+    """Make a table whole whose write or registration stopped; False if no write of it ever ended."""
+    settle(spark, path)
+    fs, target, *_ = _paths(spark, f"{path}/{DESCRIPTION}")
+    if not fs.exists(target):
+        return False
+    stream = fs.open(target)
+    try:
+        described = json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+    publish(spark, database, table, path, described["partition_by"], described["schema"])
+    return True
 
 
 def create_database(spark: SparkSession, database: str) -> None:
