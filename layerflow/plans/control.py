@@ -106,7 +106,7 @@ def resolved(entries: DataFrame, path_vars: DataFrame, envs: Sequence[str] = DEF
         F.element_at(F.col("source_details"), F.lit("source_database")).alias("source_database"),
         F.element_at(F.col("source_details"), F.lit("source_table")).alias("source_table"),
         F.element_at(F.col("source_details"), F.lit("source_schema")).alias("source_schema"),
-        path(F.element_at(F.col("source_details"), F.lit("source_schema_path"))).alias("source_schema_path"),
+        path(F.nullif(F.trim(F.element_at(F.col("source_details"), F.lit("source_schema_path"))), F.lit(""))).alias("source_schema_path"),
         F.col("reader_options"),
         env_key("raw_database").alias("raw_database"),
         _key("raw_table").alias("raw_table"),

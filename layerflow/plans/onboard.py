@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerflow.plans import control as C
 from layerflow.sinks.tables import publish, read_table, write_dataset
 from layerflow.sources.control_file import read_control_file
-from layerflow.sources.files import path_exists
+from layerflow.sources.files import path_exists, read_text, schema_from_json
 
 
 @dataclass(frozen=True)
@@ -81,20 +82,27 @@ def onboard(
 def attach_schema_files(spark: SparkSession, specs: DataFrame) -> DataFrame:
     """Fill ``source_schema`` from the schema file an entry names in ``source_schema_path``.
 
-    A schema file holds a Spark struct schema as JSON. Only the distinct
-    schema paths of the control file are read (configuration-sized), in one
-    whole-file text scan, and joined to the specs by path.
+    A schema file holds a Spark struct schema as JSON and wins over a schema in
+    the entry itself. A file that is missing or broken concerns its own flows
+    only: their specs keep the path but no schema, and a refresh reports them.
+    Only the distinct files that the control file names are read.
     """
-    paths = [r["source_schema_path"] for r in specs.where(F.col("source_schema_path").isNotNull())
-             .select("source_schema_path").distinct().collect()]
-    if not paths:
+    named = specs.where(F.col("source_schema_path").isNotNull()).select("source_schema_path").distinct().collect()
+    if not named:
         return specs
-    texts = spark.read.text(paths, wholetext=True).select(
-        F.regexp_replace(F.col("_metadata.file_path"), "^file:", "").alias("source_schema_path"),
-        F.col("value").alias("schema_text"),
-    )
-    joined = specs.join(F.broadcast(texts), "source_schema_path", "left")
-    return joined.withColumn("source_schema", F.coalesce("source_schema", "schema_text")).select(*C.SPEC_COLUMNS)
+    texts = [(row[0], read_text(spark, row[0])) for row in named]
+    usable = spark.createDataFrame([(path, text) for path, text in texts if is_schema(text)], "source_schema_path string, schema_text string")
+    own = F.when(F.col("source_schema_path").isNull(), F.col("source_schema"))
+    joined = specs.join(F.broadcast(usable), "source_schema_path", "left")
+    return joined.withColumn("source_schema", F.coalesce("schema_text", own)).select(*C.SPEC_COLUMNS)
+
+
+def is_schema(text: str | None) -> bool:
+    """Whether a text is a Spark struct schema as JSON."""
+    try:
+        return schema_from_json(text) is not None
+    except (ValueError, KeyError, TypeError, AttributeError, PySparkException):
+        return False
 
 
 def load_control(spark: SparkSession, tables: ControlTables, by: str = "name") -> DataFrame:

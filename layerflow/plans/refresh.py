@@ -91,6 +91,8 @@ def run_flow(spark: SparkSession, spec: Row, features: Features = Features()) ->
     options = dict(spec["reader_options"] or {})
     if not has_data_files(spark, src, options):
         return FlowResult(row_count=None, status="skipped", **base)
+    if features.declared_schema and spec["source_schema_path"] and not spec["source_schema"]:
+        return FlowResult(row_count=None, status="skipped", error=f"no usable schema in {spec['source_schema_path']}", **base)
     schema = spec["source_schema"] if features.declared_schema else None
     df = read_source(spark, spec["source_format"], src, options, schema, arrival=features.cdc)
     if features.expectations and spec["dq_expectations"]:

@@ -18,6 +18,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from layerflow.sources.files import read_text, write_text
+
 SUPPORTED_TARGETS = ("parquet",)
 
 
@@ -69,7 +71,7 @@ def write_dataset(
         writer.save(spare_of(path))
         if table_schema:
             described = json.dumps({"schema": table_schema, "partition_by": list(partition_by)})
-            _write_text(spark, f"{spare_of(path)}/{DESCRIPTION}", described)
+            write_text(spark, f"{spare_of(path)}/{DESCRIPTION}", described)
         change_places(spark, path)
     else:
         writer.save(path)
@@ -131,26 +133,13 @@ def settle(spark: SparkSession, path: str) -> None:
         spark.createDataFrame([], "value string").write.mode("overwrite").text(spare_of(path))
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    stream = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target, True)
-    try:
-        stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
-
-
 def recover_table(spark: SparkSession, database: str, table: str, path: str) -> bool:
     """Make a table whole whose write or registration stopped; False if no write of it ever ended."""
     settle(spark, path)
-    fs, target, *_ = _paths(spark, f"{path}/{DESCRIPTION}")
-    if not fs.exists(target):
+    text = read_text(spark, f"{path.rstrip('/')}/{DESCRIPTION}")
+    if text is None:
         return False
-    stream = fs.open(target)
-    try:
-        described = json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    finally:
-        stream.close()
+    described = json.loads(text)
     publish(spark, database, table, path, described["partition_by"], described["schema"])
     return True
 

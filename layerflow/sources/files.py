@@ -76,6 +76,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, such as a schema; None if there is none."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, replacing an earlier one."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    stream = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
 def list_data_files(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Data files under ``path`` as (path, size_bytes, modified_at); markers excluded.
 
@@ -357,27 +381,52 @@ def apply_text_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
                        else F.col(c) for c in df.columns])
 
 
+def json_from_lines(lines: DataFrame, schema: T.StructType, options: Mapping[str, str] | None = None,
+                    keep: Sequence[str] = ()) -> DataFrame:
+    """One record of ``schema`` for each non-blank line, in :func:`read_lines` layout, after the columns ``keep``.
+
+    Field names match exactly. A text field holds a string as it is and any
+    other value as its JSON text. A line that is not a JSON object leaves all
+    fields null; ``_corrupt_record``, if the schema has it, then holds the line.
+    """
+    if ARRIVAL in keep and ARRIVAL not in lines.columns:
+        lines = lines.select("*", arrival("file_modified", "file_path", "block_start", "pos"))
+    is_object = F.ltrim(F.regexp_replace("line", r"^\s+", "")).startswith("{")
+    opts = {k: v for k, v in (options or {}).items() if k not in FILE_OPTIONS}
+    opts |= {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+    names = [f"_field{i}" for i in range(len(schema))]
+    parsed = lines.where(~is_blank(F.col("line"))).withColumn("_record", F.when(is_object, F.from_json("line", schema, opts)))
+    # Positions, not names, since names may differ in case only.
+    items = parsed.select(*keep, "line", F.col("_record").cast(T.StructType([T.StructField(n, f.dataType) for n, f in zip(names, schema, strict=True)])).alias("_record"))
+    values = [F.coalesce(F.col(f"_record.{n}"), F.when(F.col("_record").isNull(), F.col("line"))) if f.name == CORRUPT else F.col(f"_record.{n}")
+              for n, f in zip(names, schema, strict=True)]
+    return items.select(*keep, *(value.alias(f.name) for value, f in zip(values, schema, strict=True)))
+
+
 def read_json_files(spark: SparkSession, path: str, options: Mapping[str, str] | None = None,
-                    schema: T.StructType | None = None) -> DataFrame:
-    """Read JSON-lines files; one row per non-blank line.
+                    schema: T.StructType | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Read JSON-lines files; one row per non-blank line, as :func:`json_from_lines` describes.
 
     Without a schema, Spark infers one over all records with primitives kept
-    as their JSON text, so an id given as a number reads as its digits. A
-    line that is not a JSON object fills ``_corrupt_record`` and leaves the
-    fields null. With a schema there is no inference pass.
+    as their JSON text, so an id given as a number reads as its digits, and
+    ``_corrupt_record`` is added. With a schema there is no inference pass.
+    Documents that ``multiLine``, ``lineSep`` or ``encoding`` describe are left
+    to Spark's own reader.
     """
     opts = _file_opts(options)
     opts.update({k: v for k, v in (options or {}).items() if k not in FILE_OPTIONS and k != "mode"})
     opts["mode"] = "PERMISSIVE"
     opts["columnNameOfCorruptRecord"] = CORRUPT
-    reader = spark.read.options(**opts)
-    if schema is not None:
-        return reader.schema(schema).json(path)
-    opts.setdefault("primitivesAsString", "true")
-    df = spark.read.options(**opts).json(path)
-    if CORRUPT not in df.columns:
-        df = df.withColumn(CORRUPT, F.lit(None).cast("string"))
-    return df
+    found = schema
+    if found is None:
+        opts.setdefault("primitivesAsString", "true")
+        found = spark.read.options(**opts).json(path).schema
+        if CORRUPT not in found.fieldNames():
+            found = T.StructType([*found.fields, T.StructField(CORRUPT, T.StringType())])
+    if _is_true(options, "multiLine") or {"lineSep", "encoding"} & set(options or {}):
+        files = spark.read.options(**opts).schema(found).json(path)
+        return with_arrival(files) if ARRIVAL in keep else files
+    return json_from_lines(read_lines(spark, path, options), found, options, keep)
 
 
 def read_parquet_files(spark: SparkSession, path: str | list[str], options: Mapping[str, str] | None = None,
@@ -448,7 +497,9 @@ def read_source(spark: SparkSession, fmt: str, path: str | list[str], options: M
         return df
     if kind not in ("json", "parquet"):
         raise ValueError(f"unsupported source format {fmt!r}")
-    df = (read_json_files if kind == "json" else read_parquet_files)(spark, path, opts, declared)
+    if kind == "json":
+        return read_json_files(spark, path, opts, declared, keep)
+    df = read_parquet_files(spark, path, opts, declared)
     return with_arrival(df) if arrival else df
 
 

@@ -1,10 +1,13 @@
 """Control entries: validation, environment resolution, specs and dependency levels."""
 
 import json
+import os
 
 import pytest
 from layerflow.plans import control as C
 from layerflow.plans.onboard import ControlTables, OnboardingError, load_control, onboard
+from layerflow.plans.refresh import Features, refresh
+from layerflow.sinks.tables import read_table
 from layerflow.sources.control_file import ControlFileError, read_control_file, scan_summary
 
 VARS = [("dev", "root", "/d"), ("prod", "root", "/p"), ("dev", "root", "/d")]
@@ -157,3 +160,25 @@ def test_schema_file_fills_the_spec(spark, tmp):
 
 def test_missing_target_keys_are_left_to_the_refresh(spark, tmp):
     assert not problems(spark, tmp, [entry(1, raw_table=None), entry(2, intg_table_path_dev=None), entry(3)])
+
+
+def test_a_schema_file_wins_and_a_bad_one_concerns_its_flow_only(spark, tmp):
+    def schema(name):
+        return json.dumps({"type": "struct", "fields": [{"name": name, "type": "string", "nullable": True, "metadata": {}}]})
+
+    for name, text in (("good", schema("Id")), ("cut", schema("id")[:40])):
+        with open(f"{tmp}/{name}.json", "w") as f:
+            f.write(text)
+    details = [{"source_schema": schema("inline"), "source_schema_path": path} for path in (f"{tmp}/good.json", f"file:{tmp}/cut.json", f"{tmp}/absent.json", " ")]
+    entries = [entry(i, source_format="json", source_details={"source_path_dev": f"{tmp}/in", **d}) for i, d in enumerate(details, start=1)]
+    os.makedirs(f"{tmp}/in")
+    with open(f"{tmp}/in/a.json", "w") as f:
+        f.write('{"Id": 7, "id": "x", "inline": {"a": 1}}\n[{"Id": "8"}]\n[]\n{"Id": "cut')
+    tables = ControlTables("ctl_f", "raw_ctl", f"{tmp}/cf/raw", "intg_ctl", f"{tmp}/cf/intg")
+    pv = spark.createDataFrame([("dev", "root", f"{tmp}/lake")], "env string, var_name string, var_value string")
+    specs = onboard(spark, write_control(tmp, entries), "dev", pv, tables).where("layer = 'raw'")
+    found = {r.data_flow_id: r for r in refresh(spark, specs, features=Features(declared_schema=True))}
+    assert {i: r.status for i, r in found.items()} == {"1": "loaded", "2": "skipped", "3": "skipped", "4": "loaded"}
+    assert "no usable schema" in found["2"].error
+    read = {i: [tuple(r) for r in read_table(spark, found[i].database, found[i].table_name).collect()] for i in "14"}
+    assert read == {"1": [("7",), (None,), (None,), (None,)], "4": [('{"a":1}',), (None,), (None,), (None,)]}

@@ -28,7 +28,7 @@ def test_stop_at_each_step(spark, tmp, monkeypatch, step):
         return wrapped
 
     with monkeypatch.context() as patched, pytest.raises(Stop):
-        for part in ("_write_text", "rename", "publish"):
+        for part in ("write_text", "rename", "publish"):
             patched.setattr(tables, part, stopping(getattr(tables, part)))
         new = spark.range(7).selectExpr("id", "'007' AS kind", "1 AS more")
         write_dataset(new, path, partition_by=["kind"], table_schema="id bigint, more int, kind string")
