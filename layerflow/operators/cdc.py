@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerflow.functions.changes import parse_day_first
+from layerflow.functions.names import quoted
 from layerflow.sources.files import ARRIVAL
 
 SEQUENCE, DELETED, ALONE = "_sequence", "_deleted", "_alone"
@@ -91,10 +92,6 @@ class ChangeRules:
         return keyed.groupBy(*names.values(), ALONE).agg(F.max_by("_record", order).alias("_record")).select("_record.*")
 
 
-def quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def apply_config(records: DataFrame, config: str | Mapping) -> DataFrame:
     """The current state of ``records`` by a control entry's settings: the last record of each key, unless a delete.
 

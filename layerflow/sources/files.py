@@ -48,6 +48,10 @@ CORRUPT = "_corrupt_record"
 ARRIVAL = "_arrival"
 
 
+#: The non-null fields of a CSV line beyond its file's header.
+SURPLUS = "_surplus"
+
+
 def arrival(modified: str = "_metadata.file_modification_time", path: str = "_metadata.file_path",
             block_start: str = "_metadata.file_block_start", pos: str | None = None) -> Column:
     """The ``_arrival`` of each record: from the metadata of a file read, or from columns that hold it."""
@@ -235,7 +239,8 @@ def header_columns(headers: DataFrame, order_col: str) -> list[str]:
 
 def project_by_header(records: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Select each named column from ``fields`` at the position its file's header gives it."""
-    cols = [F.col(k) for k in keep]
+    beyond = F.expr("filter(slice(fields, size(header) + 1, greatest(size(fields) - size(header), 0)), x -> x IS NOT NULL)")
+    cols = [beyond.alias(SURPLUS) if k == SURPLUS else F.col(k) for k in keep]
     for name in columns:
         idx = F.array_position(F.col("header"), F.lit(name)).cast("int")
         cols.append(F.when(idx > 0, F.get(F.col("fields"), idx - 1)).alias(name))
@@ -271,7 +276,7 @@ def read_csv_files(spark: SparkSession, path: str, options: Mapping[str, str] |
     a quoted value may hold line feeds, and a file is read by one task; give
     ``lineSep`` too if other line breaks inside values must stay as they are.
     Options that are not understood raise an error. ``keep`` names columns of
-    the lines to carry along: ``file_path`` or ``_arrival``.
+    the lines to carry along: ``file_path``, ``_arrival`` or ``_surplus``.
     """
     unknown = set(options or {}) - {*FILE_OPTIONS, *CSV_PARSE_OPTIONS, *CSV_READ_OPTIONS}
     if unknown or (options or {}).get("mode", "PERMISSIVE").upper() != "PERMISSIVE":
@@ -300,6 +305,8 @@ def csv_records_from_lines(lines: DataFrame, options: Mapping[str, str] | None =
         return records.select(*keep, *(F.col("fields")[i].alias(n) for i, n in enumerate(names)))
     first = first_lines(lines)
     width = csv_width(first, "header_line", options)
+    if SURPLUS in keep:
+        width = max(width, csv_width(lines, "line", options))
     headers = with_csv_fields(first, "header_line", options, "header", width).withColumn("header", header_names(F.col("header")))
     if columns is None:
         columns = header_columns(

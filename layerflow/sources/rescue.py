@@ -9,11 +9,15 @@ rows have a null rescue column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from layerflow.functions.changes import is_object, json_type, parse_json
+from layerflow.functions.names import quoted
+from layerflow.sources.files import DECIMAL_RE, INTEGER_RE, SURPLUS
 
 RESCUE = "_rescued_data"
 
@@ -50,3 +54,27 @@ def _object_text(m):
                            F.lit(":"), e["value"]),
     )
     return F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
+
+
+def fits(value: Column, data_type: str) -> Column:
+    """Whether a text is a value of an inferred type: int, bigint, double or string."""
+    if data_type == "string":
+        return F.lit(True)
+    return value.rlike(DECIMAL_RE if data_type == "double" else INTEGER_RE) & value.try_cast(data_type).isNotNull()
+
+
+def rescue_text(records: DataFrame, types: Mapping[str, str], rescue_col: str = RESCUE) -> DataFrame:
+    """Give text columns their types and keep the values that do not fit in the rescue column.
+
+    That column is a JSON object of the texts by column name, with the fields
+    beyond a CSV line's header, if ``records`` carry them in ``_surplus``, as
+    ``_extra``. It is null where all fits. Columns without a type stay as they are.
+    """
+    unfit = {c: F.when(~fits(F.col(quoted(c)), t), F.col(quoted(c))) for c, t in types.items() if t != "string"}
+    kept = [value.alias(c) for c, value in unfit.items()]
+    if SURPLUS in records.columns:
+        kept.append(F.when(F.size(SURPLUS) > 0, F.col(SURPLUS)).alias("_extra"))
+    text = F.to_json(F.struct(*kept)) if kept else F.lit("{}")
+    typed = [F.when(fits(F.col(quoted(c)), types[c]), F.col(quoted(c)).try_cast(types[c])).alias(c) if c in unfit else F.col(quoted(c))
+             for c in records.columns if c != SURPLUS]
+    return records.select(*typed, F.nullif(text, F.lit("{}")).alias(rescue_col))

@@ -23,3 +23,22 @@ def test_rescue_json_keeps_what_does_not_fit(spark):
     assert json.loads(rows[3]["_rescued_data"]) == {"_line": '{"id": "b", "na'}
     assert rows[4]["id"] == "c" and rows[4]["name"] is None
     assert json.loads(rows[4]["_rescued_data"]) == {"tags": [1, 2], "name": {"first": "y"}}
+
+
+def test_typed_csv_files_keep_misfits_and_surplus_fields(spark, tmp):
+    from layerflow.sources.files import SURPLUS, read_csv_files
+    from layerflow.sources.rescue import rescue_text
+
+    # Made-up lines, some damaged on purpose.
+    with open(f"{tmp}/a.csv", "w") as f:
+        f.write('id,amount,a.b\n1,2.5,x\n 2,1e3,\n99999999999,n/a,"y,z",more,,"and ""more"""\n,,\n')
+    with open(f"{tmp}/b.csv", "w") as f:
+        f.write("amount,id\n7,8,surplus")
+    records = read_csv_files(spark, tmp, {"header": "true"}, [SURPLUS])
+    found = rescue_text(records, {"id": "int", "amount": "double", "a.b": "string"})
+    assert found.dtypes == [("id", "int"), ("amount", "double"), ("a.b", "string"), ("_rescued_data", "string")]
+    rows = {(*r[:3], r[3] and tuple(sorted((k, str(v)) for k, v in json.loads(r[3]).items()))) for r in map(tuple, found.collect())}
+    assert rows == {
+        (1, 2.5, "x", None), (None, 1000.0, None, (("id", " 2"),)), (None, None, None, None), (8, 7.0, None, (("_extra", "['surplus']"),)),
+        (None, None, "y,z", (("_extra", "['more', 'and \"more\"']"), ("amount", "n/a"), ("id", "99999999999"))),
+    }
