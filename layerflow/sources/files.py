@@ -42,6 +42,9 @@ CSV_PARSE_OPTIONS = (
 #: Further options that CSV sources understand.
 CSV_READ_OPTIONS = ("header", "inferSchema", "mode", "multiLine", "maxColumns", "lineSep")
 
+#: CSV options that need Spark's own reader, because they decide what a line is or which lines count.
+CSV_PARSER_OPTIONS = ("encoding", "charset", "comment", "unescapedQuoteHandling", "maxCharsPerColumn")
+
 CORRUPT = "_corrupt_record"
 
 #: When a record arrived: its file's time and path, then its place there. Records of one read all differ in it.
@@ -278,11 +281,11 @@ def read_csv_files(spark: SparkSession, path: str, options: Mapping[str, str] |
     Options that are not understood raise an error. ``keep`` names columns of
     the lines to carry along: ``file_path``, ``_arrival`` or ``_surplus``.
     """
-    unknown = set(options or {}) - {*FILE_OPTIONS, *CSV_PARSE_OPTIONS, *CSV_READ_OPTIONS}
-    if unknown or (options or {}).get("mode", "PERMISSIVE").upper() != "PERMISSIVE":
-        raise ValueError(f"unsupported CSV reader options: {', '.join(sorted(unknown)) or 'mode'}")
-    if _is_true(options, "multiLine"):
-        return read_multiline_csv(spark, path, options, keep)
+    unknown = set(options or {}) - {*FILE_OPTIONS, *CSV_PARSE_OPTIONS, *CSV_READ_OPTIONS, *CSV_PARSER_OPTIONS}
+    if unknown:
+        raise ValueError(f"unsupported CSV reader options: {', '.join(sorted(unknown))}")
+    if _is_true(options, "multiLine") or _is_strict(options) or set(options or {}) & set(CSV_PARSER_OPTIONS):
+        return read_parsed_csv(spark, path, options, keep)
     if "lineSep" in (options or {}):
         raise ValueError("lineSep needs multiLine; otherwise lines end at any line break")
     return csv_records_from_lines(read_lines(spark, path, options), options, keep)
@@ -322,26 +325,51 @@ def _is_true(options: Mapping[str, str] | None, name: str, default: str = "false
     return (options or {}).get(name, default).lower() == "true"
 
 
-def read_multiline_csv(spark: SparkSession, path: str, options: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
-    """CSV records whose quoted values may hold line feeds, matched by each file's header (itself one line)."""
-    width = csv_width(first_lines(read_lines(spark, path, options)), "header_line", options)
-    reader = spark.read.options(**_file_opts(options), **csv_parse_options(options)).options(header="false", multiLine="true")
-    if "lineSep" in options:
-        reader = reader.option("lineSep", options["lineSep"])
-    rows = reader.schema(", ".join(f"c{i} string" for i in range(width))).csv(path).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("file_modified"),
-        F.monotonically_increasing_id().alias("pos"),
-        F.array(*(f"c{i}" for i in range(width))).alias("fields"),
-        arrival(),
-    )
+def _is_strict(options: Mapping[str, str] | None) -> bool:
+    return (options or {}).get("mode", "PERMISSIVE").upper() != "PERMISSIVE"
+
+
+def read_parsed_csv(spark: SparkSession, path: str, options: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
+    """CSV records that Spark's own reader delimits, matched by each file's header (itself one line).
+
+    Quoted values may hold line feeds with ``multiLine``; encodings, comment
+    lines and modes other than PERMISSIVE apply as that reader has them. Such a
+    mode judges a record by the number of its fields, so all headers must then
+    be equally long.
+    """
+    comment = options.get("comment")
+    lines = read_lines(spark, path, options)
+    width = csv_width(first_lines(lines.where(~F.col("line").startswith(comment)) if comment else lines), "header_line", options)
+    own = {k: v for k, v in options.items() if k in (*CSV_PARSER_OPTIONS, "lineSep", "multiLine", "maxColumns")}
+    if options.get("encoding", options.get("charset", "UTF-8")).upper().startswith(("UTF-16", "UTF-32")):
+        own["multiLine"] = "true"  # The bytes of a line feed do not end a line there.
+
+    def rows(width: int, mode: str) -> DataFrame:
+        reader = spark.read.options(**{**_file_opts(options), **csv_parse_options(options), **own, "header": "false", "mode": mode})
+        return reader.schema(", ".join(f"c{i} string" for i in range(width))).csv(path).select(
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_modification_time").alias("file_modified"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.monotonically_increasing_id().alias("pos"),
+            F.array(*(f"c{i}" for i in range(width))).alias("fields"),
+            arrival(),
+        )
+
+    found = rows(width, "PERMISSIVE")
     if not _is_true(options, "header", "true"):
-        return rows.select(*keep, *(F.col("fields")[i].alias(f"_c{i}") for i in range(width)))
-    first = rows.groupBy("file_path").agg(
+        if _is_strict(options):
+            found = rows(width, options["mode"])
+        return found.select(*keep, *(F.col("fields")[i].alias(f"_c{i}") for i in range(width)))
+    first = found.where("block_start = 0").groupBy("file_path").agg(
         F.min("pos").alias("header_pos"), F.min_by("fields", "pos").alias("header"), F.first("file_modified").alias("modified")
     ).withColumn("header", header_names(F.col("header")))
     columns = header_columns(first.select("header", F.struct("modified", "file_path").alias("order")), "order")
-    return project_by_header(rows.join(first, "file_path").where("pos <> header_pos"), columns, keep)
+    if _is_strict(options):
+        widths = [row[0] for row in first.select(F.size("header")).distinct().collect()]
+        if len(widths) > 1:
+            raise ValueError(f"mode={options['mode']} needs headers of one length, found {sorted(widths)}")
+        found = rows(max(1, *widths), options["mode"])
+    return project_by_header(found.join(first, "file_path").where("block_start > 0 OR pos <> header_pos"), columns, keep)
 
 
 INTEGER_RE = r"^[+-]?[0-9]+$"
