@@ -6,7 +6,8 @@ each) form a class. A class is valid when it is large, spans at least half of
 the host's pages, and keeps its order on them, nested in the slots of other
 classes. Valid classes are the host's template. What is left between its tokens
 are the slots; their text is the page's main text, except in regions such as
-menus, footers, adverts and comments.
+menus, footers, adverts and comments. A page that marks its article keeps all
+of it, however many pages of the host share it.
 """
 
 from __future__ import annotations
@@ -38,10 +39,13 @@ APART = frozenset("head nav footer aside form button select menu dialog".split()
 NAMES_APART = frozenset(
     "ad ads adbox ad-box ad-container ad-slot advert advertisement advertising adverts alert announcement banner breadcrumb breadcrumbs comment comments "
     "comment-form comment-list commentlist comments-area complementary consent contentinfo cookie cookie-banner cookie-consent cookie-notice cookies dialog "
-    "discussion disqus feedback footer form gdpr login main-menu main-navigation masthead menu modal nav nav-menu navbar navigation newsletter notice "
+    "disqus feedback footer form gdpr login main-menu main-navigation masthead menu modal nav nav-menu navbar navigation newsletter notice "
     "notification popup promo promoted promotion recommended related related-posts replies reply respond search share share-buttons sharing sidebar signup "
     "site-footer site-navigation social social-share sponsor sponsored subscribe subscription teaser toolbar topbar widget".split()
 )
+#: Of these, the ones that an id may state inside an article; other ids there are anchors of its sections.
+NAMES_COMMENTS = frozenset("comment-form comment-list commentlist comments comments-area disqus respond".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 NAMES_MAIN = frozenset("main main-content maincontent".split())
 #: What a place in the markup is in: an element apart from main text, one named so, one that holds main text.
 IN_APART, IN_NAMED, IN_MAIN = 1, 2, 4
@@ -55,9 +59,9 @@ DISORDER = 0.1
 def region(tag: str, attributes: str, around: int) -> int:
     """What the inside of an element is in, given what is ``around`` it.
 
-    Names decide neither about article, main and inline elements nor about the whole page.
+    Names decide neither about article, main, heading and inline elements nor about the whole page.
     """
-    if tag in INLINE or tag in ("html", "body"):
+    if tag in INLINE or tag in HEADINGS or tag in ("html", "body"):
         return around
     if tag in APART or tag == "header" and not around & IN_MAIN:
         return around | IN_APART
@@ -65,8 +69,12 @@ def region(tag: str, attributes: str, around: int) -> int:
         return around & ~IN_NAMED | IN_MAIN
     if tag == "article":
         return around | IN_MAIN
-    names = {w for found in ATTRIBUTES.findall(attributes) for w in "".join(found[1:]).lower().split()}
-    return around | (IN_NAMED if names & NAMES_APART else 0) | (IN_MAIN if names & NAMES_MAIN else 0)
+    apart, names = set(), set()
+    for name, *values in ATTRIBUTES.findall(attributes):
+        own = set("".join(values).lower().split())
+        names |= own
+        apart |= own & (NAMES_COMMENTS if around & IN_MAIN and name.lower() == "id" else NAMES_APART)
+    return around | (IN_NAMED if apart else 0) | (IN_MAIN if names & NAMES_MAIN else 0)
 
 
 @lru_cache(1 << 16)
@@ -79,8 +87,12 @@ def token(role: str, words: str) -> int:
     return value - (value >> 63 << 64)
 
 
-def parsed(page: str) -> tuple[list[tuple[int, int]], list[tuple[int, str]]]:
-    """The tokens of a page in their order, each with its number of words (0: a tag), and every block of main text with the place of its token.
+def parsed(page: str) -> tuple[list[tuple[int, int]], list[tuple[int, str]], bool]:
+    """Read a page.
+
+    Returns its tokens in their order, each with its number of words (0: a
+    tag), every block of main text with the place of its token, and whether the
+    page marks its main text as such.
 
     If a page marks its main text as such, only blocks there count. A header
     inside marked main text belongs to it, others do not. An article in a region
@@ -135,8 +147,8 @@ def parsed(page: str) -> tuple[list[tuple[int, int]], list[tuple[int, str]]]:
     end_block()
     for wanted in (IN_MAIN, 0, IN_MAIN | IN_NAMED):
         if own := [(i, words) for i, words, place in found if place == wanted]:
-            return tokens, own
-    return tokens, []
+            return tokens, own, bool(wanted & IN_MAIN)
+    return tokens, [], False
 
 
 def occurrences(pages: DataFrame) -> DataFrame:
@@ -234,18 +246,19 @@ def main_text(pages: DataFrame) -> DataFrame:
         for batch in source:
             found = [parsed(page) for page in batch.column("html").to_pylist()]
             columns = {n: batch.column(n) for n in ("page_id", "url", "host", "page")}
-            columns["text"] = pa.array(["\n".join(words for _, words in own) for _, own in found], pa.string())
-            columns["places"] = pa.array([[i for i, _ in own] for _, own in found], pa.list_(pa.int32()))
-            columns["tokens"] = pa.array([[t for t, _ in tokens] for tokens, _ in found], pa.list_(pa.int64()))
-            columns["words"] = pa.array([[n for _, n in tokens] for tokens, _ in found], pa.list_(pa.int32()))
+            columns["text"] = pa.array(["\n".join(words for _, words in own) for _, own, _ in found], pa.string())
+            columns["places"] = pa.array([[i for i, _ in own] for _, own, _ in found], pa.list_(pa.int32()))
+            columns["marked"] = pa.array([marked for _, _, marked in found], pa.bool_())
+            columns["tokens"] = pa.array([[t for t, _ in tokens] for tokens, _, _ in found], pa.list_(pa.int64()))
+            columns["words"] = pa.array([[n for _, n in tokens] for tokens, _, _ in found], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_pydict(columns)
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    schema = f"page_id {kind}, url string, host string, page long, text string, places array<int>, tokens array<long>, words array<int>"
+    schema = f"page_id {kind}, url string, host string, page long, text string, places array<int>, marked boolean, tokens array<long>, words array<int>"
     extracted = saved(source.withColumn("page", F.xxhash64("html")).mapInArrow(texts, schema), "page-texts")
     different = extracted.where("host is not null").select("host", "page", "tokens", "words").dropDuplicates(["host", "page"])
     template = saved(templates(saved(different, "different-pages")), "templates")
     blocks = F.arrays_zip(F.split("text", "\n").alias("words"), F.col("places"))
     slots = F.filter(blocks, lambda b: ~F.array_contains("template", F.get("tokens", b["places"])))
-    text = F.when(F.col("template").isNull() | (F.col("text") == ""), F.col("text")).otherwise(F.array_join(F.transform(slots, lambda b: b["words"]), "\n"))
+    text = F.when(F.col("template").isNull() | F.col("marked") | (F.col("text") == ""), F.col("text")).otherwise(F.array_join(F.transform(slots, lambda b: b["words"]), "\n"))
     return extracted.join(template, "host", "left").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))

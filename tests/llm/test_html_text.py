@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from layerflow.llm.html_text import main_text, out_of_order, parsed
 from layerflow.llm.queries import page_texts
 
@@ -32,6 +34,18 @@ def test_names_do_not_exclude_articles():
     assert text('<div>Story</div><div class="comments"><article>Nice!</article></div>') == "Story"
 
 
+def test_anchors_in_articles_are_text():
+    assert text('<article><h2 id="login">Login</h2><section id="discussion">We discuss</section><section id="search"><p>Find</p></section></article>') == "Login\nWe discuss\nFind"
+    assert text('<div><h2 class="banner">News</h2>Story</div><div id="login">Name</div>') == "News\nStory"
+
+
+def test_marked_articles_keep_what_a_host_repeats(spark):
+    body = "<p>The first paragraph of all.</p><p>The second one, as long.</p><p>All times are in UTC time.</p>"
+    rows = [(i, f"http://mirror.example/{i}", f"<div>Read our terms now</div><article>{body}<p>Copy {i}</p></article>") for i in range(4)]
+    found = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"The first paragraph of all.\nThe second one, as long.\nAll times are in UTC time.\nCopy {i}" for i in range(4)}
+
+
 def test_template_of_a_small_host(spark):
     menu, notice = "<div><ul><li>Home<li>About</ul></div>", "<div>We use cookies here</div>"
     rows = [(i, f"http://small.example/{i}", f"{menu}{notice}<div>Story {i}</div>" + notice * (i == 2)) for i in range(4)]
@@ -64,3 +78,9 @@ def test_every_page_gives_its_article(spark):
     for r in found:
         article = pages[r["page_id"]].split("<article>")[1].split("</article>")[0]
         assert r["text"] == text(article) and r["n_chars"] == len(r["text"]) > 0
+
+
+def test_articles_that_no_tag_marks(spark):
+    pages = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "pages.parquet"))
+    found = {r["page_id"]: r["text"] for r in main_text(pages.withColumn("html", F.regexp_replace("html", "<(/?)article\\b", "<$1div"))).collect()}
+    assert found == {r["page_id"]: r["text"] for r in main_text(pages).collect()}
