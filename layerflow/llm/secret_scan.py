@@ -9,7 +9,9 @@ few owners looks live. Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerflow.llm.common import saved
@@ -22,13 +24,20 @@ KINDS = ("assign", "access", "hex", "bare")
 #: A value with this many owners is a copied example.
 WIDELY_COPIED = 3
 MASK = "[secret]"
+#: So many matches of a text are placed together; appending to one array for all would copy it at every match.
+BLOCK = 256
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def matches(text: Column, kind: str, pattern: str, value_group: int = 0) -> Column:
     """All matches in order, as structs of start, rank of the kind, end, kind and value.
 
     Positions are code points. They add up the lengths of what lies between
-    the matches and of the matches before.
+    the matches and of the matches before, block by block.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pieces = F.arrays_zip(
@@ -36,8 +45,8 @@ def matches(text: Column, kind: str, pattern: str, value_group: int = 0) -> Colu
         found.alias("match"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)).alias("value"),
     )
-    kind_of_span = "struct<start: int, rank: int, end: int, kind: string, value: string>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind_of_span}>").alias("spans"))
+    blocks = bound(pieces, lambda all_: F.transform(F.sequence(F.lit(1), F.size(all_), F.lit(BLOCK)), lambda first: F.slice(all_, first, BLOCK)))
+    spans = "array<struct<start: int, rank: int, end: int, kind: string, value: string>>"
 
     def add(state: Column, piece: Column) -> Column:
         begin = state["at"] + F.length(piece["gap"])
@@ -45,7 +54,13 @@ def matches(text: Column, kind: str, pattern: str, value_group: int = 0) -> Colu
         span = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), piece["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    return F.when(text.rlike(pattern), F.aggregate(pieces, start, add, lambda state: state["spans"])).otherwise(start["spans"])
+    def add_block(state: Column, block: Column) -> Column:
+        placed = F.aggregate(block, F.struct(state["at"].alias("at"), F.array().cast(spans).alias("spans")), add)
+        return bound(placed, lambda own: F.struct(own["at"].alias("at"), F.concat(state["blocks"], F.array(own["spans"])).alias("blocks")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{spans}>").alias("blocks"))
+    placed = F.aggregate(blocks, start, add_block, lambda state: F.flatten(state["blocks"]))
+    return F.when(text.rlike(pattern), placed).otherwise(F.array().cast(spans))
 
 
 def joined(spans: Column) -> Column:
@@ -58,6 +73,7 @@ def candidates(docs: DataFrame, owner_col: str, repository_col: str) -> DataFram
     found = rows.select(
         "doc_id",
         F.monotonically_increasing_id().alias("row"),
+        F.xxhash64("text").alias("text_hash"),
         "owner",
         "repository",
         F.filter(matches(F.col("text"), "assign", ASSIGN, 2), lambda s: F.length(s["value"]) >= 8).alias("assign"),
@@ -71,8 +87,8 @@ def candidates(docs: DataFrame, owner_col: str, repository_col: str) -> DataFram
 
 
 def judged_values(found: DataFrame, widely_copied: int = WIDELY_COPIED) -> DataFrame:
-    """row, span, owners, repositories and live for every candidate of ``found``."""
-    spans = found.select("doc_id", "row", "owner", "repository", F.explode(F.concat("base", "bare")).alias("span")).withColumn("value_hash", F.sha2("span.value", 256))
+    """doc_id, text_hash, row, span, owners, repositories and live for every candidate of ``found``."""
+    spans = found.select("doc_id", "text_hash", "row", "owner", "repository", F.explode(F.concat("base", "bare")).alias("span")).withColumn("value_hash", F.sha2("span.value", 256))
     holders = (
         spans.select("value_hash", "owner", "repository")
         .distinct()
@@ -80,7 +96,7 @@ def judged_values(found: DataFrame, widely_copied: int = WIDELY_COPIED) -> DataF
         .agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"))
     )
     live = F.greatest("owners", "repositories") < widely_copied
-    return spans.join(holders, "value_hash").select("doc_id", "row", "span", "owners", "repositories", live.alias("live"))
+    return spans.join(holders, "value_hash").select("doc_id", "text_hash", "row", "span", "owners", "repositories", live.alias("live"))
 
 
 def scan(docs: DataFrame, owner_col: str = "source", repository_col: str = "source") -> DataFrame:
@@ -112,11 +128,25 @@ def scan(docs: DataFrame, owner_col: str = "source", repository_col: str = "sour
 
 
 def masked(docs: DataFrame, owner_col: str = "source", repository_col: str = "source") -> DataFrame:
-    """``docs`` with every live-looking secret replaced by a mark; copied examples and other text stay as they are."""
-    judged = judged_values(candidates(docs, owner_col, repository_col)).where("live")
-    values = judged.groupBy(F.col("doc_id").alias("id_of_secrets")).agg(F.collect_set("span.value").alias("secret_values"))
-    longest_first = F.array_sort("secret_values", lambda a, b: F.length(b) - F.length(a))
-    clean = F.aggregate(longest_first, F.col("text"), lambda text, value: F.replace(text, value, F.lit(MASK)))
-    both = docs.join(values, docs["doc_id"].eqNullSafe(values["id_of_secrets"]), "left")
-    text = F.when(F.col("secret_values").isNull(), F.col("text")).otherwise(clean)
-    return both.select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns))
+    """``docs`` with every live-looking secret replaced by a mark, where it was found.
+
+    Copied examples and all other text stay as they are, also where a word
+    equals some secret. Rows that repeat are masked alike, a null text stays
+    null, and an empty table gives an empty one. Only texts in which a pattern
+    matches are joined with the secrets.
+    """
+    suspect = F.coalesce(F.col("text").rlike("|".join((ASSIGN, ACCESS, HEX, BARE))), F.lit(False))
+    live = judged_values(candidates(docs.where(suspect), owner_col, repository_col)).where("live")
+    key = ["doc_id", "text_hash"]
+    value = live.select(*key, (F.col("span.end") - F.length("span.value")).alias("start"), F.col("span.end").alias("end")).distinct()
+    before = F.max("end").over(Window.partitionBy(key).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1))
+    pieces = value.withColumn("from", F.coalesce(before, F.lit(0)))
+    apart = F.when(F.col("start") >= F.col("from"), F.struct("from", (F.col("start") - F.col("from")).alias("length")))
+    marks = pieces.groupBy(F.struct(*key).alias("key")).agg(F.array_sort(F.collect_list(apart)).alias("gaps"), F.max("end").alias("tail"))
+    rows = docs.where(suspect).select(F.struct("*").alias("doc"), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"))
+    text = F.col("doc.text")
+    kept = F.transform("gaps", lambda g: F.concat(F.substring(text, g["from"] + 1, g["length"]), F.lit(MASK)))
+    clean = F.concat(F.array_join(kept, ""), F.substring(text, F.col("tail") + 1, F.length(text)))
+    both = rows.join(marks, rows["key"].eqNullSafe(marks["key"]), "left")
+    found = both.select(F.col("doc").withField("text", F.when(F.col("tail").isNull(), text).otherwise(clean)).alias("doc")).select("doc.*")
+    return docs.where(~suspect).union(found)
