@@ -7,8 +7,9 @@ fragments: each pair's overlap is counted in every fragment on its own and
 summed. Documents with equal sets are one class throughout.
 
 Where a crowd of classes meets at one shingle (many near copies of one text,
-say), they are not compared with each other but with one pivot, the class that
-has most in common with the others. Classes linked to the pivot are connected.
+say), they are not compared with each other but with one pivot, a class that
+has much in common with the others. Crowds of the same classes agree on one
+pivot by votes. Classes linked to the pivot are connected.
 Any other link in the crowd has an overlap that the pivot's shingles cannot
 explain, so both sides also meet at a shingle that the pivot lacks.
 """
@@ -31,6 +32,8 @@ FREQUENCY_CELLS = 1 << 20
 FILTER_BITS = 1 << 23
 FRAGMENTS = 4
 CROWD = 100
+#: So often crowds and their classes vote on common pivots. Any choice gives the same links; a common one saves work.
+VOTES = 2
 
 
 @dataclass(frozen=True)
@@ -221,6 +224,25 @@ def compared(docs: DataFrame, rule: Similarity, levels: np.ndarray, meetings: Da
     return sums.where(rule.linked(F.col("overlap"), F.col("na"), F.col("nb"))).select("a", "b")
 
 
+def agreed_pivots(crowded: DataFrame, central: DataFrame) -> DataFrame:
+    """place and pivot (common, less, class) for the crowds in ``crowded`` (place, class, n).
+
+    A place starts with its class of most ``common`` shingles. Then each class
+    votes for the pivot that most of its places have, and each place takes the
+    pivot with most votes, so that near copies end with one pivot although
+    their prefixes differ, and a passage shared by unrelated texts does not
+    give them the same one.
+    """
+    own = F.struct("common", (-F.col("n")).alias("less"), "class")
+    pivots = saved(crowded.join(central, "class").groupBy("place").agg(F.max(own).alias("pivot")), "pivots")
+    most = lambda rows, voter: rows.groupBy(voter, "pivot").agg(F.count("*").alias("votes")).groupBy(voter).agg(F.max_by("pivot", F.struct("votes", "pivot")).alias("pivot"))
+    members = crowded.select("place", "class")
+    for _ in range(VOTES):
+        picks = most(members.join(pivots, "place"), "class")
+        pivots = saved(most(members.join(picks, "class"), "place"), "pivots")
+    return pivots
+
+
 def crowd_links(docs: DataFrame, rule: Similarity, levels: np.ndarray, crowded: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Compare the classes of each crowd (place, class, n) with its pivot.
 
@@ -232,8 +254,7 @@ def crowd_links(docs: DataFrame, rule: Similarity, levels: np.ndarray, crowded:
     exploded = parts.select("class", F.explode("part").alias("place"))
     common = exploded.groupBy("place").agg(F.count("*").alias("size")).where(F.col("size") > CROWD)
     central = exploded.join(common, "place").groupBy("class").agg(F.count("*").alias("common"))
-    pivots = crowded.join(central, "class").groupBy("place").agg(F.max(F.struct("common", (-F.col("n")).alias("less"), "class")).alias("pivot"))
-    pairs = crowded.join(pivots, "place").select(F.col("pivot.class").alias("a"), F.col("class").alias("b"), (-F.col("pivot.less")).alias("na"), F.col("n").alias("nb"))
+    pairs = crowded.join(agreed_pivots(crowded, central), "place").select(F.col("pivot.class").alias("a"), F.col("class").alias("b"), (-F.col("pivot.less")).alias("na"), F.col("n").alias("nb"))
     pairs = in_fragments(saved(pairs.where("a <> b").distinct(), "pivot-pairs"), parts)
     lacking = F.array_except("part_b", F.coalesce("part_a", F.array().cast("array<long>")))
     sums = pairs.groupBy("a", "b", "na", "nb").agg(overlap().alias("overlap"), F.array_sort(F.flatten(F.collect_list(lacking))).alias("lacking"))
