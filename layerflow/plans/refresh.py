@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from layerflow.operators import cdc, quality
 from layerflow.plans import control as C
 from layerflow.sinks.tables import publish, recover_table, schema_ddl_of, write_dataset
-from layerflow.sources.files import ARRIVAL, has_data_files, read_source
+from layerflow.sources.files import ARRIVAL, has_data_files, read_source, schema_from_json
+from layerflow.sources.rescue import RESCUE_OPTION, read_json_with_rescue
 
 
 @dataclass(frozen=True)
@@ -94,7 +95,10 @@ def run_flow(spark: SparkSession, spec: Row, features: Features = Features()) ->
     if features.declared_schema and spec["source_schema_path"] and not spec["source_schema"]:
         return FlowResult(row_count=None, status="skipped", error=f"no usable schema in {spec['source_schema_path']}", **base)
     schema = spec["source_schema"] if features.declared_schema else None
-    df = read_source(spark, spec["source_format"], src, options, schema, arrival=features.cdc)
+    if schema and RESCUE_OPTION in options and spec["source_format"].lower() == "json":
+        df = read_json_with_rescue(spark, src, options, schema_from_json(schema), [ARRIVAL] if features.cdc else [])
+    else:
+        df = read_source(spark, spec["source_format"], src, options, schema, arrival=features.cdc)
     if features.expectations and spec["dq_expectations"]:
         rules = quality.parse_expectations(spec["dq_expectations"])
         base["failures"] = quality.counted_failures(df, rules)

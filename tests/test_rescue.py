@@ -25,6 +25,27 @@ def test_rescue_json_keeps_what_does_not_fit(spark):
     assert json.loads(rows[4]["_rescued_data"]) == {"tags": [1, 2], "name": {"first": "y"}}
 
 
+def test_nested_misfits_are_null_alone_and_kept_with_their_field(spark):
+    # Made-up records for the test.
+    schema = T._parse_datatype_string(
+        "id bigint, price decimal(6,2), at timestamp_ntz, ok boolean, part double, items array<struct<sku:string,qty:int>>, `it's` struct<a:int>")
+    records = [
+        {"id": 1, "price": 12.3, "at": "2024-01-02T03:04:05.678901", "ok": True, "part": 0.1, "items": [{"sku": "a", "qty": 2}, None], "it's": {"a": 1}},
+        {"id": "1", "price": 1.234, "at": "soon", "ok": "true", "part": "0.1", "items": [{"sku": "a", "qty": "many"}, {"sku": 5, "qty": 3}], "it's": {"a": 1, "b": 2}},
+        {"id": 2**70, "price": 12345.6, "at": None, "items": {}, "it's": {"a": 1.5}, "ID": 7},
+        {"items": []},
+    ]
+    lines = spark.createDataFrame([(n, json.dumps(r)) for n, r in enumerate(records)], "n int, line string")
+    found = [r.asDict(recursive=True) for r in rescue_json(lines, schema).orderBy("n").collect()]
+    rescued = [json.loads(r["_rescued_data"] or "null") for r in found]
+    assert rescued == [None, records[1], {k: records[2][k] for k in ("id", "price", "items", "it's", "ID")}, None]
+    assert [str(found[0][c]) for c in ("id", "price", "at", "ok", "part")] == ["1", "12.30", "2024-01-02 03:04:05.678901", "True", "0.1"]
+    assert found[0]["items"] == [{"sku": "a", "qty": 2}, None] and found[0]["it's"] == {"a": 1}
+    assert found[1]["items"] == [{"sku": "a", "qty": None}, {"sku": None, "qty": 3}] and found[1]["it's"] == {"a": 1}
+    assert [found[1][c] for c in ("id", "price", "at", "ok", "part")] == [None] * 5
+    assert found[2]["items"] is None and found[2]["it's"] == {"a": None} and found[3]["items"] == []
+
+
 def test_typed_csv_files_keep_misfits_and_surplus_fields(spark, tmp):
     from layerflow.sources.files import SURPLUS, read_csv_files
     from layerflow.sources.rescue import rescue_text
