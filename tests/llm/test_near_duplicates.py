@@ -1,10 +1,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from layerflow.llm import near_duplicates
-from layerflow.llm.near_duplicates import Similarity, near_duplicate_groups, one_of_each_group
+from layerflow.llm.near_duplicates import FREQUENCY_CELLS, Similarity, near_duplicate_groups, one_of_each_group, places, rarity_ranks
 
 
 def brute_force(rows, rule):
@@ -63,3 +64,15 @@ def test_other_columns_survive_and_null_ids_stay(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_passage_of_a_few_dozen_documents_comes_late_in_the_order():
+    rng = np.random.default_rng(3)
+    frequencies = rng.poisson(120, FREQUENCY_CELLS)
+    own, passage = rng.integers(0, 1 << 64, (2, 400), dtype=np.uint64)
+    passage = passage[:60]
+    frequencies[(passage >> np.uint64(44)).astype(int)] += 80
+    ranks = rarity_ranks(frequencies)
+    first = places(np.union1d(own, passage), ranks)[:75]
+    assert not np.isin(places(passage, ranks), first).any()
+    assert len(places(own, ranks)) == len(np.unique(places(own, ranks))) == 400
