@@ -2,8 +2,11 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from layerflow.llm.exact_dedup import deduplicate, new_index, without_copies
-from layerflow.llm.quality_rules import accepted, fit, measure
+from layerflow.llm.quality_rules import BLEND, accepted, bucket_counts, fit, measure, middle
 
 TEXTS = ["Ab c", "aB C", None, "", "É", "é", "ab c ", "x " * 99, "line one\n\n \nline one\nline  one\n" * 3, "a b c d a b c # $%\x0b<b> c" * 9]
 SCHEMA = "doc_id long, text string, kept string"
@@ -63,3 +66,17 @@ def test_unlike_text_is_rejected_and_good_text_stays(spark):
     kept = accepted(docs, fit(docs, docs.where("doc_id < 60").select("doc_id")))
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == list(range(120))
     assert accepted(docs.limit(0), fit(docs.limit(0), docs.select("doc_id"))).count() == 0
+
+
+def test_every_trusted_text_counts(spark):
+    words = F.transform(F.sequence(F.lit(1), F.lit(60)), lambda k: F.concat(F.lit("w"), (F.col("id") * k % 5003).cast("string")))
+    docs = spark.range(24_000).select(F.col("id").alias("doc_id"), F.array_join(words, " ").alias("text"))
+    trusted = docs.where("doc_id >= 1000")
+    target, corpus = bucket_counts(trusted.where("xxhash64(doc_id) % 2 = 0")), bucket_counts(docs)
+    want = np.log(1 - BLEND + BLEND * (target / target.sum()) / np.maximum(corpus / corpus.sum(), 1e-300))
+    assert np.allclose(fit(docs, trusted.select("doc_id")).ratios, want)
+
+
+def test_the_middle_of_counted_values_is_their_median():
+    values, counts = np.array([3.0, 1.0, 2.0, 9.0]), np.array([1, 2, 1, 2])
+    assert middle(values, counts) == np.median(np.repeat(values, counts)) == 2.5
