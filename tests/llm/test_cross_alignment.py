@@ -64,3 +64,24 @@ def test_empty_table(spark):
     folder = os.environ["TOKENIZER_DIR"]
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert cross_alignment.cross_aligned(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model").count() == 0
+
+
+def test_texts_are_aligned_where_white_space_varies(spark):
+    """Stretches between single spaces are aligned on their own; runs of white space must not be cut."""
+    folder = os.environ["TOKENIZER_DIR"]
+    paths = f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model"
+    rng = random.Random(6)
+    pieces = ["a", "the", "word,", " ", " ", "\n", "\t", "\u00a0", "\u2003", "'s", "é", "▁"]
+    rows = [(i, "".join(rng.choices(pieces[: 8 + i % 5], k=rng.randint(1, 12)))) for i in range(600)]
+    found = cross_alignment.cross_aligned(spark.createDataFrame(rows, "doc_id long, text string"), *paths, with_groups=True).collect()
+    assert sorted(map(tuple, found)) == sorted(plain_alignment(rows, *paths))
+
+
+def test_a_stretch_is_encoded_once(monkeypatch):
+    folder = os.environ["TOKENIZER_DIR"]
+    known = cross_alignment.Alignments(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    asked = []
+    aligned = known.aligned
+    monkeypatch.setattr(known, "aligned", lambda texts: asked.extend(texts) or aligned(texts))
+    first, second = known.of(["twice", "once"]), known.of(["twice", "new"])
+    assert asked == ["twice", "once", "new"] and first[0] == second[0]
