@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from layerflow.llm import repeated_spans
+from layerflow.llm import queries, repeated_spans
 from layerflow.llm.repeated_spans import without_repeats
 
 
@@ -56,3 +56,11 @@ def test_long_periodic_texts(spark):
     texts = ["a" * 1_000_000, "ab" * 300_000 + "tail", "once " + "xyz" * 200]
     found = without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), with_text=True)
     assert [(r["n_removed"], r["kept"]) for r in sorted(found.collect())] == [(1_000_000, ""), (600_000, "tail"), (600, "once ")]
+
+
+def test_query_returns_what_remains(spark, tmp):
+    passage = "".join(f"{i} " for i in range(200))
+    texts = ["one " + passage, "two " + passage, "alone"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp}/documents.parquet")
+    found = sorted(queries.texts_without_repeats(spark, tmp).select("doc_id", "kept").collect())
+    assert [tuple(row) for row in found] == [(0, "one"), (1, "two"), (2, "alone")]
